@@ -16,6 +16,7 @@ from studyhub.operators import ingest as ops
 from studyhub.operators import reports, staging
 from studyhub.operators.staging import parse_fields
 from studyhub.plans.common import readonly_store
+from studyhub.plans.staging import full_date_sql
 from studyhub.session import fresh_dir
 from studyhub.sources import filesystem, landing
 from studyhub.sources.tables import read_table
@@ -207,3 +208,69 @@ def scheduled_refresh(spark, tables_dir, retries=1):
     _, store = attempt(ingest_into_fresh_store, spark, tables_dir)
     sets = attempt(staging.register_views, spark, store.scan(spark))
     return attempt(reports.validate_analytics, spark, reports.gold_results(sets))
+
+
+# Reference SQL (DuckDB dialect) for the page and ingest steps above.
+_PARSEABLE = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
+
+PAGE_DOCUMENTS_SQL = f"""
+SELECT page_id, run_id, page_no, CAST(i - 1 AS INTEGER) AS position, doc
+FROM (SELECT page_id, run_id, page_no, unnest(arr) AS doc, generate_subscripts(arr, 1) AS i
+      FROM (SELECT page_id, run_id, page_no,
+                   from_json(CASE WHEN {_PARSEABLE} AND json_type(body, '$.studies') = 'ARRAY'
+                                  THEN body->'$.studies' END, '["JSON"]') AS arr
+            FROM landed_pages))
+"""
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+SELECT page_id, run_id, page_no, file_name, CAST(length(body) AS BIGINT) AS body_chars
+FROM landed_pages WHERE NOT {_PARSEABLE}
+"""
+
+KEY_CHECK_SQL = f"""
+SELECT page_id, position, nct_id, nct_id IS NOT NULL AS has_key
+FROM (SELECT page_id, position, doc->>'$.protocolSection.identificationModule.nctId' AS nct_id
+      FROM ({PAGE_DOCUMENTS_SQL}))
+"""
+
+# The page walk as a recursive query: one step per taken page.
+BOUNDED_INGEST_SQL = f"""
+WITH RECURSIVE pages AS (
+  SELECT lp.run_id, lp.page_no, lp.page_id, {_PARSEABLE} AS ok,
+         CASE WHEN {_PARSEABLE} AND json_type(body, '$.studies') = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.studies') AS INTEGER) END AS n,
+         CASE WHEN {_PARSEABLE} THEN coalesce(body->>'$.nextPageToken', '') <> '' ELSE false END AS has_token
+  FROM landed_pages lp
+  WHERE lp.page_id IN (SELECT min(page_id) FROM landed_pages GROUP BY run_id, page_no)
+),
+walk AS (
+  SELECT r.run_id, p.page_no, p.page_id,
+         CAST(CASE WHEN r.max_studies IS NULL THEN p.n ELSE least(p.n, r.max_studies) END AS INTEGER) AS studies_taken,
+         1 AS pages_taken,
+         CASE WHEN r.max_studies IS NULL THEN p.n ELSE least(p.n, r.max_studies) END AS docs_taken,
+         NOT p.has_token AS last
+  FROM ingest_runs r JOIN pages p ON p.run_id = r.run_id AND p.page_no = 1
+  WHERE coalesce(r.max_pages, 1) >= 1 AND coalesce(r.max_studies, 1) >= 1 AND p.ok AND coalesce(p.n, 0) > 0
+  UNION ALL
+  SELECT w.run_id, p.page_no, p.page_id,
+         CAST(CASE WHEN r.max_studies IS NULL THEN p.n ELSE least(p.n, r.max_studies - w.docs_taken) END AS INTEGER),
+         w.pages_taken + 1,
+         w.docs_taken + CASE WHEN r.max_studies IS NULL THEN p.n ELSE least(p.n, r.max_studies - w.docs_taken) END,
+         NOT p.has_token
+  FROM walk w JOIN ingest_runs r ON r.run_id = w.run_id
+       JOIN pages p ON p.run_id = w.run_id AND p.page_no = w.page_no + 1
+  WHERE NOT w.last AND (r.max_pages IS NULL OR w.pages_taken < r.max_pages)
+        AND (r.max_studies IS NULL OR w.docs_taken < r.max_studies) AND p.ok AND coalesce(p.n, 0) > 0
+)
+SELECT run_id, page_no, page_id, studies_taken FROM walk
+"""
+
+INCREMENTAL_SINCE_WATERMARK_SQL = f"""
+WITH w AS (SELECT max({full_date_sql("raw_json->>'$.protocolSection.statusModule.lastUpdatePostDateStruct.date'")}) AS wm
+           FROM raw_studies),
+docs AS (SELECT page_id, position, doc->>'$.protocolSection.identificationModule.nctId' AS nct_id,
+                {full_date_sql("doc->>'$.protocolSection.statusModule.lastUpdatePostDateStruct.date'")} AS last_update
+         FROM ({PAGE_DOCUMENTS_SQL}))
+SELECT page_id, position, nct_id, last_update FROM docs, w
+WHERE nct_id IS NOT NULL AND last_update IS NOT NULL AND (w.wm IS NULL OR last_update > w.wm)
+"""

@@ -87,3 +87,33 @@ def export_store_by_month(spark, tables_dir, export_root=None):
     return written.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# Reference SQL (DuckDB dialect) for the store jobs above.
+RAW_SCAN_SQL = "SELECT id, nct_id, source, raw_json, content_hash, ingested_at FROM raw_studies"
+COUNT_STUDIES_SQL = "SELECT COUNT(*) AS n_rows FROM raw_studies"
+COUNT_UNIQUE_STUDIES_SQL = "SELECT COUNT(DISTINCT nct_id) AS n_studies FROM raw_studies"
+VERSION_COUNTS_SQL = """SELECT nct_id, COUNT(*) AS versions, MIN(ingested_at) AS first_ingested_at,
+       MAX(ingested_at) AS last_ingested_at
+FROM raw_studies GROUP BY nct_id"""
+LATEST_STUDY_SQL = """SELECT nct_id, id, source, raw_json, content_hash, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY nct_id ORDER BY ingested_at DESC NULLS LAST, id DESC) AS rn
+  FROM raw_studies)
+WHERE rn = 1"""
+STUDY_HISTORY_SQL = """SELECT r.nct_id, r.id, r.source, r.raw_json, r.content_hash, r.ingested_at,
+       CAST(row_number() OVER (PARTITION BY r.nct_id ORDER BY r.ingested_at DESC NULLS LAST, r.id DESC) AS INTEGER) AS version_rank
+FROM raw_studies r WHERE r.nct_id IN (SELECT nct_id FROM history_requests)"""
+STATUS_TRANSITIONS_SQL = """SELECT nct_id, id, from_status, to_status, ingested_at FROM (
+  SELECT nct_id, id, ingested_at,
+         raw_json->>'$.protocolSection.statusModule.overallStatus' AS to_status,
+         lag(raw_json->>'$.protocolSection.statusModule.overallStatus') OVER w AS from_status,
+         row_number() OVER w AS n
+  FROM raw_studies
+  WINDOW w AS (PARTITION BY nct_id ORDER BY ingested_at ASC NULLS FIRST, id ASC))
+WHERE n > 1 AND from_status IS DISTINCT FROM to_status"""
+INGEST_VOLUME_BY_DAY_SQL = """SELECT CAST(ingested_at AS DATE) AS ingest_date, source, COUNT(*) AS rows,
+       COUNT(DISTINCT nct_id) AS studies
+FROM raw_studies GROUP BY ALL"""
+EXPORT_STORE_BY_MONTH_SQL = """SELECT CAST(year(ingested_at) AS INTEGER) AS year, CAST(month(ingested_at) AS INTEGER) AS month,
+       COUNT(*) AS rows
+FROM raw_studies GROUP BY ALL"""
