@@ -18,8 +18,9 @@ def raw_scan(spark, tables_dir, store_path=None):
     otherwise the folder's raw_studies table is scanned.
     """
     if store_path is not None:
-        return RawStore(store_path).scan(spark)
-    return RawStore(fresh_dir(spark, "store"), [table_path(tables_dir, "raw_studies")]).scan(spark)
+        return RawStore(store_path).create(spark).scan(spark)
+    store = RawStore(fresh_dir(spark, "store"), [table_path(tables_dir, "raw_studies")])
+    return store.create(spark).scan(spark)
 
 
 def count_studies(spark, tables_dir):

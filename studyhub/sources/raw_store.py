@@ -42,18 +42,15 @@ class RawStore:
         return self
 
     def scan(self, spark):
-        """All stored rows with exactly the six store columns and types.
-
-        A missing store is created empty first, so the result is always typed.
-        """
-        self.create(spark)
+        """All stored rows with exactly the six store columns and types (empty when nothing is stored yet)."""
+        paths = [p for p in self.base_paths if filesystem.exists(spark, p)]
+        if filesystem.exists(spark, self.append_path):
+            paths.append(self.append_path)
         frames = [
-            spark.read.schema(schemas.RAW_STUDIES).parquet(p).select(*schemas.RAW_COLUMNS)
-            for p in self.base_paths
+            spark.read.schema(schemas.RAW_STUDIES).parquet(p).select(*schemas.RAW_COLUMNS) for p in paths
         ]
-        frames.append(
-            spark.read.schema(schemas.RAW_STUDIES).parquet(self.append_path).select(*schemas.RAW_COLUMNS)
-        )
+        if not frames:
+            return spark.createDataFrame([], schemas.RAW_STUDIES)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
