@@ -1,9 +1,8 @@
 """The registry analytics: phase mix, top conditions, completion rates, geography, duration.
 
-Inputs are staging DataFrames; outputs are small result sets. Shares use a
-one-row total cross-joined as a broadcast (its size is one row by
-construction) instead of an un-partitioned window, so the grouped result
-never has to move to a single task.
+Inputs are staging DataFrames; outputs are small result sets. Shares divide
+by a total taken over the aggregated rows (one per category value), so the
+documents are parsed and shuffled once.
 
 The completion-rate join is many-to-many on the study key (every version of a
 study pairs with every intervention row of every version). Rather than emit
@@ -11,7 +10,7 @@ those pairs, each side is pre-aggregated per key and the counts are
 multiplied, so a study with thousands of versions costs a handful of rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhub.functions import full_date, month_diff, partial_date, round_half_away
@@ -24,11 +23,14 @@ def _asc(*names):
 
 
 def _with_share(counts: DataFrame, measure: str, out: str) -> DataFrame:
-    """Adds `out` = 100 * measure / sum(measure) over all rows, rounded half away to 2 dp."""
-    total = counts.agg(F.sum(measure).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
-        out, round_half_away(F.lit(100.0) * F.col(measure) / F.col("_total"), 2)
-    ).drop("_total")
+    """Adds `out` = 100 * measure / sum(measure) over all groups, rounded half away to 2 dp.
+
+    `counts` holds one row per category value (study type x phase, country),
+    so the total runs over the aggregated rows only; a window over them keeps
+    the plan to one pass over the documents.
+    """
+    total = F.sum(measure).over(Window.partitionBy())
+    return counts.withColumn(out, round_half_away(F.lit(100.0) * F.col(measure) / total, 2))
 
 
 def trials_by_phase(studies: DataFrame) -> DataFrame:

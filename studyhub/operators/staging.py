@@ -43,6 +43,18 @@ def parse_fields(raw: DataFrame, fields, keep=()) -> DataFrame:
     return parsed.select(*keep, *cols)
 
 
+def _elements(parsed, keep, list_col, alias):
+    """One row per element of `list_col` (absent, null or empty lists give none).
+
+    `posexplode_outer` plus a filter on the position is used instead of
+    `explode`: for an inner explode the optimizer adds a `size(list) > 0`
+    filter that it pushes below the JSON parse, which would parse every
+    document twice.
+    """
+    exploded = parsed.select(*keep, "nct_id", F.posexplode_outer(list_col).alias("_pos", alias))
+    return exploded.where(F.col("_pos").isNotNull()).drop("_pos")
+
+
 def _study_column(name):
     if name == "phase":
         return first_element(F.col("phases")).alias("phase")
@@ -76,13 +88,13 @@ def stg_studies(raw: DataFrame, columns=None, keep=()) -> DataFrame:
 def stg_conditions(raw: DataFrame, keep=()) -> DataFrame:
     """One row per listed condition, text exactly as written; repeats kept."""
     parsed = parse_fields(raw, ["nct_id", "conditions"], keep=keep)
-    return parsed.select(*keep, "nct_id", F.explode("conditions").alias("condition_name"))
+    return _elements(parsed, keep, "conditions", "condition_name")
 
 
 def stg_interventions(raw: DataFrame, keep=()) -> DataFrame:
     """One row per listed intervention with its type and name."""
     parsed = parse_fields(raw, ["nct_id", "interventions"], keep=keep)
-    items = parsed.select(*keep, "nct_id", F.explode("interventions").alias("_item"))
+    items = _elements(parsed, keep, "interventions", "_item")
     item = F.from_json("_item", schemas.INTERVENTION_ELEMENT)
     return items.select(
         *keep,
@@ -95,7 +107,7 @@ def stg_interventions(raw: DataFrame, keep=()) -> DataFrame:
 def stg_locations(raw: DataFrame, keep=()) -> DataFrame:
     """One row per study site, with coordinates as doubles (numbers or numeric text)."""
     parsed = parse_fields(raw, ["nct_id", "locations"], keep=keep)
-    items = parsed.select(*keep, "nct_id", F.explode("locations").alias("_item"))
+    items = _elements(parsed, keep, "locations", "_item")
     loc = F.from_json("_item", schemas.LOCATION_ELEMENT).alias("_loc")
     items = items.select(*keep, "nct_id", loc)
     return items.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from studyhub import schemas
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
+_OBJECT_END = r"\}[ \t\r\n]*$"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -24,10 +25,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     env = F.from_json("body", schemas.PAGE_ENVELOPE, schemas.PAGE_PARSE_OPTIONS)
     parsed = pages.withColumn("_env", env)
-    clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
+    # The JSON reader stops after the first value, so also require the text to end the object.
+    ends = F.col("body").rlike(_OBJECT_END)
+    clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull() & ends
     rescued = (
         F.col("_env._corrupt").isNotNull()
         & F.col("body").rlike(_OBJECT_START)
+        & ends
         & F.try_parse_json("body").isNotNull()
     )
     token = F.col("_env.nextPageToken")
