@@ -128,15 +128,18 @@ def validate_analytics(spark, tables_dir):
 def dashboard_datasets(spark, tables_dir):
     """Every dashboard result set, computed in one job over one parse of the store.
 
-    The narrowed staging sets are persisted once (they feed several
-    aggregates, so the JSON is parsed once per set); the result is one DataFrame of (dataset, row) with each row as JSON text.
+    The narrowed staging sets feed several aggregates each, so they are
+    written once to the work folder and read back (parsed once, and safe to
+    recompute from if an executor is lost). The result is one DataFrame of
+    (dataset, row) with each row as JSON text.
     """
     store = raw(spark, tables_dir)
+    work = fresh_dir(spark, "dashboard")
     cols = ["nct_id", "study_type", "phase", "overall_status", "start_date", "completion_date"]
-    studies = staging.stg_studies(store, columns=cols).persist()
-    conds = staging.stg_conditions(store).persist()
-    inters = staging.stg_interventions(store).persist()
-    locs = staging.stg_locations(store).persist()
+    studies = filesystem.materialize(staging.stg_studies(store, columns=cols), f"{work}/studies")
+    conds = filesystem.materialize(staging.stg_conditions(store), f"{work}/conditions")
+    inters = filesystem.materialize(staging.stg_interventions(store), f"{work}/interventions")
+    locs = filesystem.materialize(staging.stg_locations(store), f"{work}/locations")
     by_phase = analytics.trials_by_phase(studies)
     rates = analytics.interventions_completion_rate(inters, studies)
     datasets = {
@@ -157,6 +160,13 @@ def dashboard_datasets(spark, tables_dir):
     return out
 
 
+def gold_from_published(spark, staging_root):
+    """The five analytics over staging tables published by `publish_staging` (no JSON parsing)."""
+    from studyhub.plans.staging import read_published_staging
+
+    return reports.gold_results(read_published_staging(spark, staging_root))
+
+
 def materialize_gold(spark, tables_dir, target_root=None):
     """Writes the five analytics as tables (each a new committed version) and returns rows written."""
     root = target_root or fresh_dir(spark, "gold")
