@@ -138,8 +138,16 @@ def first_arrivals(docs: DataFrame, order_cols) -> DataFrame:
 
 
 def new_content(candidates: DataFrame, store_hashes: DataFrame) -> DataFrame:
-    """Candidates whose fingerprint is not already stored."""
-    return candidates.join(store_hashes.select("content_hash"), "content_hash", "left_anti")
+    """Candidates whose fingerprint is not already stored.
+
+    The store side is first semi-joined with the candidates' distinct
+    fingerprints: that join may build on the (per-ingest) candidate side, so
+    a store far larger than the batch is filtered where it is scanned instead
+    of being shuffled whole. The final anti-join then sees only the hits.
+    """
+    wanted = candidates.select("content_hash").distinct()
+    hits = store_hashes.select("content_hash").join(wanted, "content_hash", "left_semi")
+    return candidates.join(hits, "content_hash", "left_anti")
 
 
 def outcomes(docs: DataFrame, winners: DataFrame) -> DataFrame:

@@ -125,8 +125,15 @@ def content_hash(spark, tables_dir):
 
 
 def new_content_anti_join(spark, tables_dir):
-    """Keyed landed documents whose content is not stored yet (repeats among pages kept)."""
+    """Keyed landed documents whose content is not stored yet (repeats among pages kept).
+
+    The fingerprinted documents are written once to the work folder, since the
+    anti-join reads them twice (candidates and their distinct fingerprints).
+    """
     docs = ops.with_fingerprint(ops.key_check(read_pages(spark, tables_dir)).where("has_key"))
+    docs = filesystem.materialize(
+        docs.select("page_id", "position", "nct_id", "content_hash"), fresh_dir(spark, "new-content")
+    )
     stored = read_table(spark, tables_dir, "raw_studies")
     return ops.new_content(docs, stored).select("page_id", "position", "nct_id", "content_hash")
 

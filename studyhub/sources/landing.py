@@ -49,11 +49,14 @@ def page_documents(parsed_pages: DataFrame, keep_pages=False) -> DataFrame:
     """One row per study document of each parseable page: `position` (0-based) and `study_json`.
 
     With `keep_pages`, pages without documents keep one row with null position,
-    so page-level facts survive the explode.
+    so page-level facts survive the explode. (An outer explode filtered on the
+    position is used either way: an inner explode makes the optimizer push a
+    `size(studies) > 0` filter below the page parse, parsing every page twice.)
     """
-    gen = F.posexplode_outer if keep_pages else F.posexplode
     cols = [c for c in parsed_pages.columns if c not in ("studies", "body")]
-    out = parsed_pages.select(*cols, gen("studies").alias("position", "study_json"))
+    out = parsed_pages.select(*cols, F.posexplode_outer("studies").alias("position", "study_json"))
+    if not keep_pages:
+        out = out.where(F.col("position").isNotNull())
     # A JSON null element is still a document position; keep its text form.
     return out.withColumn(
         "study_json",
