@@ -69,19 +69,21 @@ def ingest_volume_by_day(raw: DataFrame) -> DataFrame:
 
 
 def study_history(raw: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every version of each requested key, with version_rank 1 = newest."""
+    """Every version of each requested key, with version_rank 1 = newest.
+
+    Ranks are computed on narrow (key, time, id) rows; the documents join back
+    on the unique `id`, so no payload is sorted or checkpointed.
+    """
     keys = requests.select("nct_id").distinct()
     rows = raw.join(keys, "nct_id", "left_semi")
-    indexed = ordered_index(rows, [F.col("nct_id").asc(), *_newest_first()])
+    narrow = rows.select("nct_id", "ingested_at", "id")
+    indexed = ordered_index(narrow, [F.col("nct_id").asc(), *_newest_first()])
     firsts = indexed.groupBy("nct_id").agg(F.min("seq").alias("_first"))
-    return indexed.join(firsts, "nct_id").select(
-        "nct_id",
-        "id",
-        "source",
-        "raw_json",
-        "content_hash",
-        "ingested_at",
-        (F.col("seq") - F.col("_first") + 1).cast("int").alias("version_rank"),
+    ranks = indexed.join(firsts, "nct_id").select(
+        "id", (F.col("seq") - F.col("_first") + 1).cast("int").alias("version_rank")
+    )
+    return rows.join(ranks, "id").select(
+        "nct_id", "id", "source", "raw_json", "content_hash", "ingested_at", "version_rank"
     )
 
 
