@@ -49,11 +49,15 @@ def top_conditions(conditions: DataFrame, k=20) -> DataFrame:
     return counts.orderBy(F.desc("trial_count"), *_asc("condition_name")).limit(k)
 
 
-def _intervention_pairs(interventions: DataFrame, studies: DataFrame, by=("intervention_type",)):
-    """Per (key, *by): intervention rows, and the key's study rows and completed study rows."""
+def intervention_key_counts(interventions: DataFrame, studies: DataFrame) -> DataFrame:
+    """Per (key, intervention type): intervention rows, and the key's study rows and completed study rows.
+
+    Built from two staging sets (for example published tables): each side is
+    aggregated per key before the join, so the join never emits pairs.
+    """
     inter = (
         interventions.where(F.col("nct_id").isNotNull())
-        .groupBy("nct_id", *by)
+        .groupBy("nct_id", "intervention_type")
         .agg(F.count(F.lit(1)).alias("n_items"))
     )
     stud = (
@@ -67,10 +71,52 @@ def _intervention_pairs(interventions: DataFrame, studies: DataFrame, by=("inter
     return inter.join(stud, "nct_id")
 
 
-def interventions_completion_rate(interventions: DataFrame, studies: DataFrame, min_trials=1) -> DataFrame:
-    """Per intervention type: distinct studies, completed joined rows, row-weighted completion rate."""
-    pairs = _intervention_pairs(interventions, studies)
-    agg = pairs.groupBy("intervention_type").agg(
+def intervention_key_counts_from_store(raw: DataFrame, only_ids: DataFrame = None) -> DataFrame:
+    """The same counts as `intervention_key_counts`, from one parse of the stored documents.
+
+    Each version contributes one marker row (its own status) and one row per
+    listed intervention. A single aggregation per (key, marker, type) yields
+    the version counts and the item counts; a window over each key's few
+    aggregated rows then attaches the version counts to the item rows. With
+    `only_ids`, only those store rows count (for example the newest versions).
+    """
+    from studyhub import schemas
+    from studyhub.operators.staging import parse_fields
+
+    keep = ("id",) if only_ids is not None else ()
+    parsed = parse_fields(raw, ["nct_id", "overall_status", "interventions"], keep=keep)
+    parsed = parsed.where(F.col("nct_id").isNotNull())
+    if only_ids is not None:
+        parsed = parsed.join(only_ids.select("id"), "id", "left_semi")
+    marker = F.array(F.struct(F.lit(True).alias("v"), F.lit(None).cast("string").alias("t")))
+    items = F.transform(
+        F.coalesce(F.col("interventions"), F.array().cast("array<string>")),
+        lambda e: F.struct(
+            F.lit(False).alias("v"), F.from_json(e, schemas.INTERVENTION_ELEMENT).getField("type").alias("t")
+        ),
+    )
+    # Every exploded array holds the marker, so the outer form changes nothing
+    # but keeps the optimizer from re-parsing documents for a size filter.
+    rows = parsed.select(
+        "nct_id",
+        (F.col("overall_status") == COMPLETED).alias("_done"),
+        F.explode_outer(F.concat(marker, items)).alias("_x"),
+    )
+    per = rows.groupBy("nct_id", F.col("_x.v").alias("_is_version"), F.col("_x.t").alias("intervention_type")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce("_done", F.lit(False))).alias("_c")
+    )
+    by_key = Window.partitionBy("nct_id")
+    return (
+        per.withColumn("n_versions", F.max(F.when(F.col("_is_version"), F.col("_n"))).over(by_key))
+        .withColumn("n_completed", F.max(F.when(F.col("_is_version"), F.col("_c"))).over(by_key))
+        .where(~F.col("_is_version"))
+        .select("nct_id", "intervention_type", F.col("_n").alias("n_items"), "n_versions", "n_completed")
+    )
+
+
+def completion_rate(counts: DataFrame, min_trials=1) -> DataFrame:
+    """Per intervention type: distinct studies, completed pairs, and the pair-weighted rate."""
+    agg = counts.groupBy("intervention_type").agg(
         F.count(F.lit(1)).alias("trial_count"),
         F.sum(F.col("n_items") * F.col("n_completed")).alias("completed_count"),
         F.sum(F.col("n_items") * F.col("n_versions")).alias("_pairs"),
@@ -86,10 +132,9 @@ def interventions_completion_rate(interventions: DataFrame, studies: DataFrame,
     )
 
 
-def interventions_completion_rate_by_study(interventions: DataFrame, studies: DataFrame) -> DataFrame:
-    """Per intervention type: share of distinct studies that have a completed version."""
-    pairs = _intervention_pairs(interventions, studies)
-    agg = pairs.groupBy("intervention_type").agg(
+def completion_rate_by_study(counts: DataFrame) -> DataFrame:
+    """Per intervention type: share of distinct studies with a completed version."""
+    agg = counts.groupBy("intervention_type").agg(
         F.count(F.lit(1)).alias("trial_count"),
         F.count_if(F.col("n_completed") > 0).alias("completed_count"),
     )
@@ -103,6 +148,16 @@ def interventions_completion_rate_by_study(interventions: DataFrame, studies: Da
     )
 
 
+def interventions_completion_rate(interventions: DataFrame, studies: DataFrame, min_trials=1) -> DataFrame:
+    """Per intervention type: distinct studies, completed joined rows, row-weighted completion rate."""
+    return completion_rate(intervention_key_counts(interventions, studies), min_trials)
+
+
+def interventions_completion_rate_by_study(interventions: DataFrame, studies: DataFrame) -> DataFrame:
+    """Per intervention type: share of distinct studies that have a completed version."""
+    return completion_rate_by_study(intervention_key_counts(interventions, studies))
+
+
 def intervention_study_join(interventions: DataFrame, studies: DataFrame) -> DataFrame:
     """The intervention x study-version pairs on equal non-null key, as a counted multiset."""
     inter = (

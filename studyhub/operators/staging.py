@@ -31,13 +31,21 @@ _STUDY_LEAVES = {
 
 
 def parse_fields(raw: DataFrame, fields, keep=()) -> DataFrame:
-    """Columns named by `fields` (keys of schemas.STUDY_FIELDS) read from `raw_json`, plus `keep`."""
-    doc = F.from_json("raw_json", schemas.document_schema(fields)).getField("protocolSection")
-    parsed = raw.select(*keep, doc.alias("_doc"))
+    """Columns named by `fields` (keys of schemas.STUDY_FIELDS) read from `raw_json`, plus `keep`.
+
+    The parsed document is produced by a generator (`inline_outer` of a
+    one-element array), which the optimizer cannot push filters through.
+    A later filter on a parsed field (a null check, a status test, a join's
+    inferred not-null) therefore runs on the parsed value instead of being
+    rewritten into a second parse of the whole document below the scan.
+    """
+    doc = F.from_json("raw_json", schemas.document_schema(fields))
+    parsed = raw.select(*keep, F.inline_outer(F.array(doc)))
     cols = []
     for name in fields:
-        node = F.col("_doc")
-        for part in schemas.STUDY_FIELDS[name]:
+        path = schemas.STUDY_FIELDS[name]
+        node = F.col("protocolSection")
+        for part in path:
             node = node.getField(part)
         cols.append(node.alias(name))
     return parsed.select(*keep, *cols)

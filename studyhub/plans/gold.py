@@ -39,28 +39,20 @@ def top10_conditions(spark, tables_dir):
 
 
 def interventions_completion_rate(spark, tables_dir):
-    """Per intervention type: distinct studies, completed pairs and the row-weighted rate."""
-    store = raw(spark, tables_dir)
-    studies = staging.stg_studies(store, columns=["nct_id", "overall_status"])
-    return analytics.interventions_completion_rate(staging.stg_interventions(store), studies)
+    """Per intervention type: distinct studies, completed pairs and the row-weighted rate (one parse)."""
+    return analytics.completion_rate(analytics.intervention_key_counts_from_store(raw(spark, tables_dir)))
 
 
 def interventions_completion_rate_by_study(spark, tables_dir):
-    """Per intervention type: share of distinct studies with a completed version."""
-    store = raw(spark, tables_dir)
-    studies = staging.stg_studies(store, columns=["nct_id", "overall_status"])
-    return analytics.interventions_completion_rate_by_study(staging.stg_interventions(store), studies)
+    """Per intervention type: share of distinct studies with a completed version (one parse)."""
+    return analytics.completion_rate_by_study(analytics.intervention_key_counts_from_store(raw(spark, tables_dir)))
 
 
 def interventions_completion_rate_latest(spark, tables_dir):
     """Row-weighted completion rate using only the newest version of each key on both sides."""
     store = raw(spark, tables_dir)
-    latest = versions.latest_ids(store).select("id")
-    studies = staging.stg_studies(store, columns=["nct_id", "overall_status"], keep=("id",))
-    inter = staging.stg_interventions(store, keep=("id",))
-    return analytics.interventions_completion_rate(
-        inter.join(latest, "id", "left_semi"), studies.join(latest, "id", "left_semi")
-    )
+    counts = analytics.intervention_key_counts_from_store(store, only_ids=versions.latest_ids(store))
+    return analytics.completion_rate(counts)
 
 
 def top_interventions(spark, tables_dir, k=10):
