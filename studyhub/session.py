@@ -31,22 +31,25 @@ def build_session(master=None, app_name="studyhub", conf=None):
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS = {}
+
+
 def work_root(spark):
     """The shared folder for materialised intermediates (`spark.checkpoint.dir`).
 
     When it is unset and the session runs in local mode, a fresh folder is
-    created and registered; on a cluster an unset value is an error, because
-    a machine-local folder would not be visible to the executors.
+    created once per application; on a cluster an unset value is an error,
+    because a machine-local folder would not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="studyhub-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 
 

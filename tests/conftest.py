@@ -4,7 +4,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import tempfile
 from collections import Counter
 
 import duckdb
@@ -23,14 +22,12 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="studyhub-tests-")
     session = build_session(
         "local[4]",
         app_name="studyhub-tests",
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
-            "spark.checkpoint.dir": os.path.join(work, "work"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
