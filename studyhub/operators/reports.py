@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from studyhub.functions import concat_label, normalize_phase, phase_order, whole_percent_half_even
-from studyhub.operators import analytics
+from studyhub.operators import analytics, staging
+from studyhub.operators.staging import parse_fields
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,43 @@ def overview_kpis(studies: DataFrame, conditions: DataFrame, locations: DataFram
     )
 
 
+def overview_kpis_from_store(raw: DataFrame) -> DataFrame:
+    """The headline row from one parse of the stored documents.
+
+    Each version yields one marker row (its status) plus one row per listed
+    condition and per site country; a single aggregation then counts the
+    marker rows and the distinct condition and country texts.
+    """
+    parsed = parse_fields(raw, ["overall_status", "conditions", "locations"])
+    empty = F.array().cast("array<string>")
+    marker = F.array(F.struct(F.lit("study").alias("kind"), F.col("overall_status").alias("value")))
+    conds = F.transform(
+        F.coalesce(F.col("conditions"), empty), lambda c: F.struct(F.lit("condition").alias("kind"), c.alias("value"))
+    )
+    countries = F.transform(
+        F.coalesce(F.col("locations"), empty),
+        lambda e: F.struct(
+            F.lit("country").alias("kind"), F.from_json(e, "country string").getField("country").alias("value")
+        ),
+    )
+    # The marker is always present, so the outer explode only keeps the
+    # optimizer from adding a size filter that would re-parse documents.
+    rows = parsed.select(F.explode_outer(F.concat(marker, conds, countries)).alias("_x")).select("_x.*")
+    totals = rows.agg(
+        F.count_if(F.col("kind") == "study").alias("total_studies"),
+        F.count_if((F.col("kind") == "study") & (F.col("value") == COMPLETED)).alias("completed"),
+        F.count_distinct(F.when(F.col("kind") == "condition", F.col("value"))).alias("total_conditions"),
+        F.count_distinct(F.when(F.col("kind") == "country", F.col("value"))).alias("total_countries"),
+    )
+    return totals.select(
+        "total_studies",
+        "completed",
+        whole_percent_half_even(F.col("completed"), F.col("total_studies")).alias("completed_pct"),
+        "total_conditions",
+        "total_countries",
+    )
+
+
 def phase_distribution(by_phase: DataFrame) -> DataFrame:
     """trials_by_phase re-summed over study types after phase normalisation, in clinical order."""
     norm = by_phase.withColumn("phase", normalize_phase(F.col("phase")))
@@ -88,6 +126,19 @@ def gold_results(sets: dict) -> dict:
     }
 
 
+def gold_from_store(raw: DataFrame) -> dict:
+    """The five analytics over the store, each parsing the documents once."""
+    return {
+        "trials_by_phase": analytics.trials_by_phase(staging.stg_studies(raw, columns=["study_type", "phase"])),
+        "top_conditions": analytics.top_conditions(staging.stg_conditions(raw)),
+        "interventions_completion_rate": analytics.completion_rate(analytics.intervention_key_counts_from_store(raw)),
+        "trials_by_country": analytics.trials_by_country(staging.stg_locations(raw)),
+        "study_duration": analytics.study_duration(
+            staging.stg_studies(raw, columns=["study_type", "phase", "start_date", "completion_date"])
+        ),
+    }
+
+
 def row_counts(spark, frames: dict, name_col="query_name") -> DataFrame:
     """One row per named DataFrame with its row count, computed in a single Spark job."""
     parts = [

@@ -94,12 +94,7 @@ def top_durations(spark, tables_dir, k=10):
 
 def overview_kpis(spark, tables_dir):
     """Headline numbers of the dashboard."""
-    store = raw(spark, tables_dir)
-    return reports.overview_kpis(
-        staging.stg_studies(store, columns=["overall_status"]),
-        staging.stg_conditions(store),
-        staging.stg_locations(store),
-    )
+    return reports.overview_kpis_from_store(raw(spark, tables_dir))
 
 
 def phase_distribution(spark, tables_dir):
@@ -109,7 +104,7 @@ def phase_distribution(spark, tables_dir):
 
 def gold(spark, tables_dir):
     """The five analytics over the folder's store."""
-    return reports.gold_results(staging.staging_sets(raw(spark, tables_dir)))
+    return reports.gold_from_store(raw(spark, tables_dir))
 
 
 def validate_analytics(spark, tables_dir):

@@ -213,8 +213,9 @@ def scheduled_refresh(spark, tables_dir, retries=1):
                 log.warning("step %s failed; retrying", step.__name__, exc_info=True)
 
     _, store = attempt(ingest_into_fresh_store, spark, tables_dir)
-    sets = attempt(staging.register_views, spark, store.scan(spark))
-    return attempt(reports.validate_analytics, spark, reports.gold_results(sets))
+    grown = store.scan(spark)
+    attempt(staging.register_views, spark, grown)
+    return attempt(reports.validate_analytics, spark, reports.gold_from_store(grown))
 
 
 # Reference SQL (DuckDB dialect) for the page and ingest steps above.
