@@ -178,6 +178,51 @@ def intervention_study_join(interventions: DataFrame, studies: DataFrame) -> Dat
     )
 
 
+def intervention_study_join_from_store(raw: DataFrame) -> DataFrame:
+    """`intervention_study_join` from one parse of the stored documents.
+
+    One aggregation counts, per key, the versions with each status (marker
+    rows) and the intervention rows with each (type, name). A window over
+    each key's few aggregated rows hands the status counts to the
+    intervention rows, which multiply them out; no pairs of stored rows are
+    ever formed and the documents are parsed once.
+    """
+    parsed = parse_fields(raw, ["nct_id", "overall_status", "interventions"]).where(F.col("nct_id").isNotNull())
+    none = F.lit(None).cast("string")
+    marker = F.array(F.struct(F.lit(True).alias("v"), none.alias("t"), none.alias("n")))
+    elements = F.transform(
+        F.coalesce(F.col("interventions"), F.array().cast("array<string>")),
+        lambda e: F.from_json(e, schemas.INTERVENTION_ELEMENT),
+    )
+    items = F.transform(
+        elements, lambda x: F.struct(F.lit(False).alias("v"), x.getField("type").alias("t"), x.getField("name").alias("n"))
+    )
+    rows = parsed.select("nct_id", "overall_status", F.explode_outer(F.concat(marker, items)).alias("_x"))
+    counted = rows.groupBy(
+        "nct_id",
+        F.col("_x.v").alias("_is_version"),
+        F.col("_x.t").alias("intervention_type"),
+        F.col("_x.n").alias("intervention_name"),
+        F.when(F.col("_x.v"), F.col("overall_status")).alias("overall_status"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy("nct_id")
+    statuses = F.collect_list(
+        F.when(F.col("_is_version"), F.struct(F.col("overall_status").alias("s"), F.col("_n").alias("k")))
+    ).over(by_key)
+    return (
+        counted.withColumn("_statuses", statuses)
+        .where(~F.col("_is_version"))
+        .select("nct_id", "intervention_type", "intervention_name", "_n", F.explode("_statuses").alias("_st"))
+        .select(
+            "nct_id",
+            "intervention_type",
+            "intervention_name",
+            F.col("_st.s").alias("overall_status"),
+            (F.col("_n") * F.col("_st.k")).alias("pairs"),
+        )
+    )
+
+
 def country_counts(locations: DataFrame) -> DataFrame:
     """Per non-null country: distinct studies and site rows."""
     return (
