@@ -26,21 +26,48 @@ from studyhub.functions import content_hash
 from studyhub.operators.sequence import ordered_index
 from studyhub.sources.landing import page_documents, parse_pages
 
-_KEY_SCHEMA = "protocolSection struct<identificationModule: struct<nctId: string>>"
+_KEY_PATH = ("protocolSection", "identificationModule", "nctId")
+_UPDATE_PATH = ("protocolSection", "statusModule", "lastUpdatePostDateStruct", "date")
 
 
-def document_key(study_json):
-    """protocolSection.identificationModule.nctId as text; null when it or an enclosing object is missing."""
-    return F.from_json(study_json, _KEY_SCHEMA).getField("protocolSection").getField(
-        "identificationModule"
-    ).getField("nctId")
+def parse_document_fields(docs: DataFrame, **paths) -> DataFrame:
+    """Adds one text column per named path of `study_json`, from a single parse.
+
+    The parse sits behind a generator, so later filters on these columns do
+    not make the optimizer parse the document again below them.
+    """
+    schema = ", ".join(f"`{top}` {typ}" for top, typ in _top_level_types(paths.values()).items())
+    parsed = docs.select("*", F.inline_outer(F.array(F.from_json("study_json", schema))))
+    cols = []
+    for name, path in paths.items():
+        node = F.col(path[0])
+        for part in path[1:]:
+            node = node.getField(part)
+        cols.append(node.alias(name))
+    return parsed.select(*docs.columns, *cols)
+
+
+def _top_level_types(paths):
+    """DDL type of each top-level key of a set of nested paths (leaves as text)."""
+    tree = {}
+    for path in paths:
+        node = tree
+        for part in path[:-1]:
+            node = node.setdefault(part, {})
+        node[path[-1]] = None
+
+    def build(node):
+        return "struct<" + ", ".join(
+            f"`{k}`: {'string' if v is None else build(v)}" for k, v in node.items()
+        ) + ">"
+
+    return {k: ("string" if v is None else build(v)) for k, v in tree.items()}
 
 
 def key_check(docs: DataFrame) -> DataFrame:
-    """Adds `nct_id` and `has_key` (the empty string is a key) to document rows."""
-    return docs.withColumn("nct_id", document_key(F.col("study_json"))).withColumn(
-        "has_key", F.col("nct_id").isNotNull()
-    )
+    """Adds `nct_id` (protocolSection.identificationModule.nctId as text; null when it or an
+    enclosing object is missing) and `has_key` (the empty string is a key) to document rows."""
+    return parse_document_fields(docs, nct_id=_KEY_PATH).withColumn("has_key", F.col("nct_id").isNotNull())
 
 
 def with_fingerprint(docs: DataFrame, keyed_only=True) -> DataFrame:

@@ -179,16 +179,14 @@ def incremental_since_watermark(spark, tables_dir):
     """Keyed landed documents whose last-update date is after the newest one already stored."""
     stored = parse_fields(read_table(spark, tables_dir, "raw_studies"), ["last_update"])
     watermark = stored.agg(F.max(full_date(F.col("last_update"))).alias("_w"))
-    docs = ops.key_check(read_pages(spark, tables_dir)).where("has_key")
-    dated = docs.withColumn(
-        "last_update",
-        full_date(
-            F.from_json(
-                "study_json",
-                "protocolSection struct<statusModule: struct<lastUpdatePostDateStruct: struct<date: string>>>",
-            ).getField("protocolSection").getField("statusModule").getField("lastUpdatePostDateStruct").getField("date")
-        ),
-    ).where(F.col("last_update").isNotNull())
+    docs = ops.parse_document_fields(
+        read_pages(spark, tables_dir),
+        nct_id=("protocolSection", "identificationModule", "nctId"),
+        last_update=("protocolSection", "statusModule", "lastUpdatePostDateStruct", "date"),
+    )
+    dated = docs.withColumn("last_update", full_date(F.col("last_update"))).where(
+        F.col("nct_id").isNotNull() & F.col("last_update").isNotNull()
+    )
     return (
         dated.crossJoin(F.broadcast(watermark))
         .where(F.col("_w").isNull() | (F.col("last_update") > F.col("_w")))
