@@ -179,7 +179,7 @@ def run_query(spark, tables_dir, query="trials_by_phase"):
     return spark.sql(query)
 
 
-# Reference SQL (DuckDB dialect) for the analytics above; tests compare each
+# Equivalent SQL (DuckDB dialect) for the analytics above; tests compare each
 # job with its statement over the same tables.
 def _round(expr, digits):
     """Half away from zero, judged on the scaled double."""

@@ -216,7 +216,7 @@ def scheduled_refresh(spark, tables_dir, retries=1):
     return attempt(reports.validate_analytics, spark, reports.gold_from_store(grown))
 
 
-# Reference SQL (DuckDB dialect) for the page and ingest steps above.
+# Equivalent SQL (DuckDB dialect) for the page and ingest steps above.
 _PARSEABLE = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
 
 PAGE_DOCUMENTS_SQL = f"""

@@ -90,7 +90,7 @@ def export_store_by_month(spark, tables_dir, export_root=None):
     )
 
 
-# Reference SQL (DuckDB dialect) for the store jobs above.
+# Equivalent SQL (DuckDB dialect) for the store jobs above.
 RAW_SCAN_SQL = "SELECT id, nct_id, source, raw_json, content_hash, ingested_at FROM raw_studies"
 COUNT_STUDIES_SQL = "SELECT COUNT(*) AS n_rows FROM raw_studies"
 COUNT_UNIQUE_STUDIES_SQL = "SELECT COUNT(DISTINCT nct_id) AS n_studies FROM raw_studies"

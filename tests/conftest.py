@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, table folders and a DuckDB reader for reference SQL."""
+"""Shared fixtures: a local Spark session, table folders and a DuckDB reader for equivalent SQL."""
 
 import datetime as dt
 import decimal
