@@ -16,23 +16,32 @@ COMPLETED = analytics.COMPLETED
 
 
 def overview_kpis(studies: DataFrame, conditions: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row: study rows, completed rows and whole percent, distinct conditions and countries."""
-    totals = studies.agg(
-        F.count(F.lit(1)).alias("total_studies"),
-        F.count_if(F.col("overall_status") == COMPLETED).alias("completed"),
+    """One row: study rows, completed rows and whole percent, distinct conditions and countries.
+
+    The three inputs are stacked as (kind, value) rows and counted by one
+    aggregation, so no join of partial results is needed.
+    """
+    rows = (
+        studies.select(F.lit("study").alias("kind"), F.col("overall_status").alias("value"))
+        .unionByName(conditions.select(F.lit("condition").alias("kind"), F.col("condition_name").alias("value")))
+        .unionByName(locations.select(F.lit("country").alias("kind"), F.col("country").alias("value")))
     )
-    n_conditions = conditions.agg(F.count_distinct("condition_name").alias("total_conditions"))
-    n_countries = locations.agg(F.count_distinct("country").alias("total_countries"))
-    return (
-        totals.crossJoin(n_conditions)
-        .crossJoin(n_countries)
-        .select(
-            "total_studies",
-            "completed",
-            whole_percent_half_even(F.col("completed"), F.col("total_studies")).alias("completed_pct"),
-            "total_conditions",
-            "total_countries",
-        )
+    return _kpis(rows)
+
+
+def _kpis(rows: DataFrame) -> DataFrame:
+    totals = rows.agg(
+        F.count_if(F.col("kind") == "study").alias("total_studies"),
+        F.count_if((F.col("kind") == "study") & (F.col("value") == COMPLETED)).alias("completed"),
+        F.count_distinct(F.when(F.col("kind") == "condition", F.col("value"))).alias("total_conditions"),
+        F.count_distinct(F.when(F.col("kind") == "country", F.col("value"))).alias("total_countries"),
+    )
+    return totals.select(
+        "total_studies",
+        "completed",
+        whole_percent_half_even(F.col("completed"), F.col("total_studies")).alias("completed_pct"),
+        "total_conditions",
+        "total_countries",
     )
 
 
@@ -58,19 +67,7 @@ def overview_kpis_from_store(raw: DataFrame) -> DataFrame:
     # The marker is always present, so the outer explode only keeps the
     # optimizer from adding a size filter that would re-parse documents.
     rows = parsed.select(F.explode_outer(F.concat(marker, conds, countries)).alias("_x")).select("_x.*")
-    totals = rows.agg(
-        F.count_if(F.col("kind") == "study").alias("total_studies"),
-        F.count_if((F.col("kind") == "study") & (F.col("value") == COMPLETED)).alias("completed"),
-        F.count_distinct(F.when(F.col("kind") == "condition", F.col("value"))).alias("total_conditions"),
-        F.count_distinct(F.when(F.col("kind") == "country", F.col("value"))).alias("total_countries"),
-    )
-    return totals.select(
-        "total_studies",
-        "completed",
-        whole_percent_half_even(F.col("completed"), F.col("total_studies")).alias("completed_pct"),
-        "total_conditions",
-        "total_countries",
-    )
+    return _kpis(rows)
 
 
 def phase_distribution(by_phase: DataFrame) -> DataFrame:

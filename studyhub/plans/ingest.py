@@ -178,7 +178,7 @@ def dedup_append(spark, tables_dir):
 def incremental_since_watermark(spark, tables_dir):
     """Keyed landed documents whose last-update date is after the newest one already stored."""
     stored = parse_fields(read_table(spark, tables_dir, "raw_studies"), ["last_update"])
-    watermark = stored.agg(F.max(full_date(F.col("last_update"))).alias("_w"))
+    watermark = stored.agg(F.max(full_date(F.col("last_update")))).scalar()
     docs = ops.parse_document_fields(
         read_pages(spark, tables_dir),
         nct_id=("protocolSection", "identificationModule", "nctId"),
@@ -187,10 +187,8 @@ def incremental_since_watermark(spark, tables_dir):
     dated = docs.withColumn("last_update", full_date(F.col("last_update"))).where(
         F.col("nct_id").isNotNull() & F.col("last_update").isNotNull()
     )
-    return (
-        dated.crossJoin(F.broadcast(watermark))
-        .where(F.col("_w").isNull() | (F.col("last_update") > F.col("_w")))
-        .select("page_id", "position", "nct_id", "last_update")
+    return dated.where(watermark.isNull() | (F.col("last_update") > watermark)).select(
+        "page_id", "position", "nct_id", "last_update"
     )
 
 

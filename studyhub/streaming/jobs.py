@@ -163,16 +163,17 @@ def kpis_from_state(spark, state_root):
     """The headline row from the latest published stream state."""
     totals = filesystem.read_published(spark, f"{state_root}/totals")
     distinct = filesystem.read_published(spark, f"{state_root}/distinct")
-    counts = distinct.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "condition", F.col("count"))), F.lit(0)).cast("bigint").alias("total_conditions"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "country", F.col("count"))), F.lit(0)).cast("bigint").alias("total_countries"),
-    )
-    return totals.crossJoin(counts).select(
+    def distinct_of(kind):
+        return distinct.agg(
+            F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0)).cast("bigint")
+        ).scalar()
+
+    return totals.select(
         F.col("total_studies").cast("bigint"),
         F.col("completed").cast("bigint"),
         whole_percent_half_even(F.col("completed"), F.col("total_studies")).alias("completed_pct"),
-        "total_conditions",
-        "total_countries",
+        distinct_of("condition").alias("total_conditions"),
+        distinct_of("country").alias("total_countries"),
     )
 
 
