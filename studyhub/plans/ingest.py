@@ -146,17 +146,20 @@ def landed_documents(pages, runs):
     return docs.join(runs.select("run_id", "source"), "run_id", "left")
 
 
-def append_new_content(spark, docs, store, work_dir, order_cols, ingested_at=None):
+def append_new_content(spark, docs, store, work_dir, order_cols, ingested_at=None, base_id=None):
     """Appends the first arrival of every unseen fingerprint among `docs` to `store`.
 
-    `docs` must be materialised (it is read twice). Returns the appended rows
-    with their page_id and position, materialised before the append.
+    `docs` must be materialised (it is read twice). New ids start after
+    `base_id`, or after the stored maximum when it is not given. Returns the
+    appended rows with their page_id and position, materialised before the
+    append.
     """
     ingested_at = ingested_at or _now()
     stored = store.scan(spark)
     winners = ops.new_content(ops.first_arrivals(docs, order_cols), stored)
     keys = docs.join(winners.select("page_id", "position"), ["page_id", "position"], "left_semi")
-    base_id = ops.max_store_id(stored)
+    if base_id is None:
+        base_id = ops.max_store_id(stored)
     new_rows = filesystem.materialize(
         ops.stamp_new_rows(keys, docs, order_cols, base_id, ingested_at), f"{work_dir}/new_rows"
     )

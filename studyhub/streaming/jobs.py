@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from studyhub import schemas
 from studyhub.functions import whole_percent_half_even
+from studyhub.operators import ingest as ingest_ops
 from studyhub.operators import reports, staging
 from studyhub.plans import ingest as ingest_jobs
 from studyhub.session import fresh_dir
@@ -57,11 +58,20 @@ def start_ingest_stream(spark, landing_path, runs, store, work_dir, trigger=None
     """
     pages = file_stream(spark, schemas.LANDED_PAGES, landing_path, name_glob, max_files)
     runs = runs.select("run_id", "source")
+    # The largest stored id is read from the store once per run of the stream
+    # and then carried forward, instead of scanning every id per micro-batch.
+    last_id = {}
 
     def process(batch, batch_id):
+        session = batch.sparkSession
+        if "value" not in last_id:
+            last_id["value"] = ingest_ops.max_store_id(store.scan(session))
         attempt = f"{work_dir}/batches/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
         docs = filesystem.materialize(ingest_jobs.landed_documents(batch, runs), f"{attempt}/documents")
-        new_rows = ingest_jobs.append_new_content(batch.sparkSession, docs, store, attempt, ingest_jobs.LANDING_ORDER)
+        new_rows = ingest_jobs.append_new_content(
+            session, docs, store, attempt, ingest_jobs.LANDING_ORDER, base_id=last_id["value"]
+        )
+        last_id["value"] += new_rows.count()
         new_rows.select("content_hash", "nct_id", "source", "page_id", "position").write.parquet(f"{attempt}/appended")
 
     writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")

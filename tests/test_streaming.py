@@ -55,6 +55,9 @@ def test_ingest_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path)
     assert_same_rows(final, rows_of_spark(ingest.dedup_append(spark, sf001)))
     hashes = [r.content_hash for r in store.scan(spark).select("content_hash").collect()]
     assert len(hashes) == len(set(hashes))
+    base_max = read_table(spark, sf001, "raw_studies").agg({"id": "max"}).first()[0]
+    new_ids = [r.id for r in store.scan(spark).where(f"id > {base_max}").select("id").collect()]
+    assert len(new_ids) == len(final) and len(set(new_ids)) == len(new_ids)
 
 
 def test_staging_stream_restart_equals_batch_staging(spark, sf001, tmp_path):
