@@ -84,9 +84,14 @@ def intervention_key_counts_from_store(raw: DataFrame, only_ids: DataFrame = Non
     """
     keep = ("id",) if only_ids is not None else ()
     parsed = parse_fields(raw, ["nct_id", "overall_status", "interventions"], keep=keep)
-    parsed = parsed.where(F.col("nct_id").isNotNull())
     if only_ids is not None:
         parsed = parsed.join(only_ids.select("id"), "id", "left_semi")
+    return intervention_key_counts_from_parsed(parsed)
+
+
+def intervention_key_counts_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Key counts from rows holding `nct_id`, `overall_status` and `interventions` (JSON texts)."""
+    parsed = parsed.where(F.col("nct_id").isNotNull())
     marker = F.array(F.struct(F.lit(True).alias("v"), F.lit(None).cast("string").alias("t")))
     items = F.transform(
         F.coalesce(F.col("interventions"), F.array().cast("array<string>")),

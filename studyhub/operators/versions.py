@@ -23,12 +23,29 @@ def _oldest_first():
     return [F.col("ingested_at").asc_nulls_first(), F.col("id").asc()]
 
 
+def _newest_order():
+    """Ordering of versions within a key: a null ingested_at is oldest; ties by larger id."""
+    return F.struct(F.col("ingested_at").isNotNull().alias("k"), "ingested_at", "id")
+
+
 def latest_ids(raw: DataFrame) -> DataFrame:
     """`nct_id`, `id` of the newest stored version of every key (partial aggregation, skew-safe)."""
-    newest = F.max(F.struct(F.col("ingested_at").isNotNull().alias("k"), "ingested_at", "id"))
+    newest = F.max(_newest_order())
     return raw.groupBy("nct_id").agg(newest.alias("_m")).select("nct_id", F.col("_m.id").alias("id"))
 
 
+def newest_per_key(rows: DataFrame, key: str, value_cols) -> DataFrame:
+    """The `value_cols` of the newest version of each `key`, by a combinable `max_by` aggregate.
+
+    `rows` must carry `ingested_at` and `id`. Each map task keeps only the
+    newest version per key it has seen before the shuffle, so a key with a
+    huge number of versions moves one row per task, and the payload is never
+    joined back.
+    """
+    picked = F.max_by(F.struct(*value_cols), _newest_order())
+    return rows.groupBy(key).agg(picked.alias("_v")).select("_v.*")
+
+
 def keep_latest(rows: DataFrame, raw: DataFrame) -> DataFrame:
     """Rows (carrying the store `id`) that belong to the newest version of their key."""
     return rows.join(latest_ids(raw).select("id"), "id", "left_semi")
@@ -36,7 +53,8 @@ def keep_latest(rows: DataFrame, raw: DataFrame) -> DataFrame:
 
 def latest_study(raw: DataFrame) -> DataFrame:
     """All six store columns of the newest version of each key."""
-    return keep_latest(raw, raw).select("nct_id", "id", "source", "raw_json", "content_hash", "ingested_at")
+    cols = ["nct_id", "id", "source", "raw_json", "content_hash", "ingested_at"]
+    return newest_per_key(raw, "nct_id", cols)
 
 
 def count_studies(raw: DataFrame) -> DataFrame:

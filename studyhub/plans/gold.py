@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import functions as F
 
 from studyhub.operators import analytics, reports, staging, versions
+from studyhub.operators.staging import parse_fields
 from studyhub.plans.common import raw
 from studyhub.plans.staging import full_date_sql, partial_date_sql, with_staging, STG_INTERVENTIONS_SQL
 from studyhub.session import fresh_dir
@@ -24,9 +25,9 @@ def trials_by_phase(spark, tables_dir):
 
 def trials_by_phase_latest(spark, tables_dir):
     """Phase mix over only the newest version of each key."""
-    store = raw(spark, tables_dir)
-    studies = staging.stg_studies(store, columns=["study_type", "phase"], keep=("id",))
-    return analytics.trials_by_phase(versions.keep_latest(studies, store))
+    store = raw(spark, tables_dir).withColumnRenamed("nct_id", "_store_key")
+    studies = staging.stg_studies(store, columns=["study_type", "phase"], keep=("_store_key", "id", "ingested_at"))
+    return analytics.trials_by_phase(versions.newest_per_key(studies, "_store_key", ["study_type", "phase"]))
 
 
 def top_conditions(spark, tables_dir, k=20):
@@ -50,9 +51,11 @@ def interventions_completion_rate_by_study(spark, tables_dir):
 
 def interventions_completion_rate_latest(spark, tables_dir):
     """Row-weighted completion rate using only the newest version of each key on both sides."""
-    store = raw(spark, tables_dir)
-    counts = analytics.intervention_key_counts_from_store(store, only_ids=versions.latest_ids(store))
-    return analytics.completion_rate(counts)
+    store = raw(spark, tables_dir).withColumnRenamed("nct_id", "_store_key")
+    fields = ["nct_id", "overall_status", "interventions"]
+    parsed = parse_fields(store, fields, keep=("_store_key", "id", "ingested_at"))
+    newest = versions.newest_per_key(parsed, "_store_key", fields)
+    return analytics.completion_rate(analytics.intervention_key_counts_from_parsed(newest))
 
 
 def top_interventions(spark, tables_dir, k=10):
