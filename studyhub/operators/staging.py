@@ -95,13 +95,21 @@ def stg_studies(raw: DataFrame, columns=None, keep=()) -> DataFrame:
 
 def stg_conditions(raw: DataFrame, keep=()) -> DataFrame:
     """One row per listed condition, text exactly as written; repeats kept."""
-    parsed = parse_fields(raw, ["nct_id", "conditions"], keep=keep)
+    return condition_rows(parse_fields(raw, ["nct_id", "conditions"], keep=keep), keep)
+
+
+def condition_rows(parsed: DataFrame, keep=()) -> DataFrame:
+    """stg_conditions rows from already parsed `nct_id` and `conditions` columns."""
     return _elements(parsed, keep, "conditions", "condition_name")
 
 
 def stg_interventions(raw: DataFrame, keep=()) -> DataFrame:
     """One row per listed intervention with its type and name."""
-    parsed = parse_fields(raw, ["nct_id", "interventions"], keep=keep)
+    return intervention_rows(parse_fields(raw, ["nct_id", "interventions"], keep=keep), keep)
+
+
+def intervention_rows(parsed: DataFrame, keep=()) -> DataFrame:
+    """stg_interventions rows from already parsed `nct_id` and `interventions` columns."""
     items = _elements(parsed, keep, "interventions", "_item")
     item = F.from_json("_item", schemas.INTERVENTION_ELEMENT)
     return items.select(
@@ -114,7 +122,11 @@ def stg_interventions(raw: DataFrame, keep=()) -> DataFrame:
 
 def stg_locations(raw: DataFrame, keep=()) -> DataFrame:
     """One row per study site, with coordinates as doubles (numbers or numeric text)."""
-    parsed = parse_fields(raw, ["nct_id", "locations"], keep=keep)
+    return location_rows(parse_fields(raw, ["nct_id", "locations"], keep=keep), keep)
+
+
+def location_rows(parsed: DataFrame, keep=()) -> DataFrame:
+    """stg_locations rows from already parsed `nct_id` and `locations` columns."""
     items = _elements(parsed, keep, "locations", "_item")
     loc = F.from_json("_item", schemas.LOCATION_ELEMENT).alias("_loc")
     items = items.select(*keep, "nct_id", loc)

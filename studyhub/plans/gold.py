@@ -118,20 +118,24 @@ def validate_analytics(spark, tables_dir):
 def dashboard_datasets(spark, tables_dir):
     """Every dashboard result set, computed in one job over one parse of the store.
 
-    The narrowed staging sets feed several aggregates each, so they are
-    written once to the work folder and read back (parsed once, and safe to
-    recompute from if an executor is lost). The result is one DataFrame of
-    (dataset, row) with each row as JSON text.
+    The fields the dashboard needs (key, type, phases, status, dates and the
+    condition, intervention and site lists as JSON texts) are parsed once and
+    written to the work folder; all six result sets are derived from that
+    table, which also makes them safe to recompute if an executor is lost.
+    The result is one DataFrame of (dataset, row) with each row as JSON text.
     """
     store = raw(spark, tables_dir)
-    work = fresh_dir(spark, "dashboard")
-    cols = ["nct_id", "study_type", "phase", "overall_status", "start_date", "completion_date"]
-    studies = filesystem.materialize(staging.stg_studies(store, columns=cols), f"{work}/studies")
-    conds = filesystem.materialize(staging.stg_conditions(store), f"{work}/conditions")
-    inters = filesystem.materialize(staging.stg_interventions(store), f"{work}/interventions")
-    locs = filesystem.materialize(staging.stg_locations(store), f"{work}/locations")
+    fields = ["nct_id", "study_type", "phases", "overall_status", "start_date", "completion_date",
+              "conditions", "interventions", "locations"]
+    parsed = filesystem.materialize(parse_fields(store, fields), fresh_dir(spark, "dashboard"))
+    studies = parsed.select(
+        "nct_id", "study_type", F.get(F.col("phases"), 0).alias("phase"), "overall_status",
+        "start_date", "completion_date",
+    )
+    conds = staging.condition_rows(parsed)
+    locs = staging.location_rows(parsed)
     by_phase = analytics.trials_by_phase(studies)
-    rates = analytics.interventions_completion_rate(inters, studies)
+    rates = analytics.completion_rate(analytics.intervention_key_counts_from_parsed(parsed))
     datasets = {
         "overview_kpis": reports.overview_kpis(studies, conds, locs),
         "phase_distribution": reports.phase_distribution(by_phase),
