@@ -136,6 +136,27 @@ def gold_from_store(raw: DataFrame) -> dict:
     }
 
 
+GOLD_FIELDS = [
+    "nct_id", "study_type", "phases", "overall_status", "start_date", "completion_date",
+    "conditions", "interventions", "locations",
+]
+
+
+def gold_from_parsed(parsed: DataFrame) -> dict:
+    """The five analytics from one table of parsed `GOLD_FIELDS` (lists still as JSON texts)."""
+    studies = parsed.select(
+        "nct_id", "study_type", F.get(F.col("phases"), 0).alias("phase"), "overall_status",
+        "start_date", "completion_date",
+    )
+    return {
+        "trials_by_phase": analytics.trials_by_phase(studies),
+        "top_conditions": analytics.top_conditions(staging.condition_rows(parsed)),
+        "interventions_completion_rate": analytics.completion_rate(analytics.intervention_key_counts_from_parsed(parsed)),
+        "trials_by_country": analytics.trials_by_country(staging.location_rows(parsed)),
+        "study_duration": analytics.study_duration(studies),
+    }
+
+
 def row_counts(spark, frames: dict, name_col="query_name") -> DataFrame:
     """One row per named DataFrame with its row count, computed in a single Spark job."""
     parts = [

@@ -106,13 +106,19 @@ def phase_distribution(spark, tables_dir):
 
 
 def gold(spark, tables_dir):
-    """The five analytics over the folder's store."""
+    """The five analytics over the folder's store (each parses the documents once)."""
     return reports.gold_from_store(raw(spark, tables_dir))
 
 
+def gold_parsed_once(spark, store_rows):
+    """The five analytics from one parse of `store_rows`, written to the work folder first."""
+    parsed = parse_fields(store_rows, reports.GOLD_FIELDS)
+    return reports.gold_from_parsed(filesystem.materialize(parsed, fresh_dir(spark, "gold-fields")))
+
+
 def validate_analytics(spark, tables_dir):
     """Row counts of the five analytics, warning on empty ones."""
-    return reports.validate_analytics(spark, gold(spark, tables_dir))
+    return reports.validate_analytics(spark, gold_parsed_once(spark, raw(spark, tables_dir)))
 
 
 def dashboard_datasets(spark, tables_dir):
@@ -165,7 +171,7 @@ def materialize_gold(spark, tables_dir, target_root=None):
     """Writes the five analytics as tables (each a new committed version) and returns rows written."""
     root = target_root or fresh_dir(spark, "gold")
     written = {}
-    for name, df in gold(spark, tables_dir).items():
+    for name, df in gold_parsed_once(spark, raw(spark, tables_dir)).items():
         filesystem.publish(df, f"{root}/{name}")
         written[name] = filesystem.read_published(spark, f"{root}/{name}")
     return reports.row_counts(spark, written)

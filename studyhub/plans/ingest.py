@@ -209,12 +209,14 @@ def scheduled_refresh(spark, tables_dir, retries=1):
             except Exception:
                 if n == retries:
                     raise
-                log.warning("step %s failed; retrying", step.__name__, exc_info=True)
+                log.warning("step %s failed; retrying", getattr(step, "__name__", "step"), exc_info=True)
+
+    from studyhub.plans.gold import gold_parsed_once
 
     _, store = attempt(ingest_into_fresh_store, spark, tables_dir)
     grown = store.scan(spark)
     attempt(staging.register_views, spark, grown)
-    return attempt(reports.validate_analytics, spark, reports.gold_from_store(grown))
+    return attempt(lambda: reports.validate_analytics(spark, gold_parsed_once(spark, grown)))
 
 
 # Equivalent SQL (DuckDB dialect) for the page and ingest steps above.
