@@ -86,13 +86,35 @@ def stg_studies(raw: DataFrame, columns=None, keep=()) -> DataFrame:
             fields.append("phases")
     store_cols = [c for c in ("source", "ingested_at") if c in columns]
     carried = list(dict.fromkeys([*keep, *store_cols]))
-    parsed = parse_fields(raw, fields, keep=carried)
+    return study_rows(parse_fields(raw, fields, keep=carried), columns, keep)
+
+
+def study_rows(parsed: DataFrame, columns=None, keep=()) -> DataFrame:
+    """stg_studies rows from already parsed fields (and carried `source`, `ingested_at`)."""
+    columns = list(columns or schemas.STG_STUDIES_COLUMNS)
     out = [F.col(k) for k in keep if k not in columns]
     for c in columns:
-        out.append(F.col(c) if c in store_cols else _study_column(c))
+        out.append(F.col(c) if c in ("source", "ingested_at") else _study_column(c))
     return parsed.select(*out)
 
 
+ALL_STAGING_FIELDS = [
+    "nct_id", "brief_title", "official_title", "study_type", "overall_status", "phases", "enrollment_count",
+    "start_date", "completion_date", "sponsor_name", "sponsor_class", "brief_summary",
+    "conditions", "interventions", "locations",
+]
+
+
+def staging_sets_from_parsed(parsed: DataFrame) -> dict:
+    """The four staging sets from one parse holding `ALL_STAGING_FIELDS`, `source` and `ingested_at`."""
+    return {
+        "stg_studies": study_rows(parsed),
+        "stg_conditions": condition_rows(parsed),
+        "stg_interventions": intervention_rows(parsed),
+        "stg_locations": location_rows(parsed),
+    }
+
+
 def stg_conditions(raw: DataFrame, keep=()) -> DataFrame:
     """One row per listed condition, text exactly as written; repeats kept."""
     return condition_rows(parse_fields(raw, ["nct_id", "conditions"], keep=keep), keep)

@@ -106,12 +106,13 @@ def start_staging_stream(spark, store_path, sink_root, trigger=None, max_files=N
     rows = file_stream(spark, schemas.RAW_STUDIES, store_path, name_glob, max_files).select(*schemas.RAW_COLUMNS)
 
     def process(batch, batch_id):
-        batch = batch.persist()
+        # Parse the micro-batch once; the four sets are projections and explodes of it.
+        parsed = staging.parse_fields(batch, staging.ALL_STAGING_FIELDS, keep=("source", "ingested_at")).persist()
         try:
-            for name, build in staging.STAGING_BUILDERS.items():
-                build(batch).write.mode("overwrite").parquet(f"{sink_root}/{name}/batch={batch_id}")
+            for name, rows in staging.staging_sets_from_parsed(parsed).items():
+                rows.write.mode("overwrite").parquet(f"{sink_root}/{name}/batch={batch_id}")
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{sink_root}/_checkpoint")
     return _run(writer, trigger)
