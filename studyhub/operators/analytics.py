@@ -43,6 +43,14 @@ def trials_by_phase(studies: DataFrame) -> DataFrame:
     )
 
 
+def sponsor_class_mix(studies: DataFrame) -> DataFrame:
+    """Rows per (sponsor_class, study_type), nulls as groups, with their share of all rows."""
+    counts = studies.groupBy("sponsor_class", "study_type").agg(F.count(F.lit(1)).alias("trial_count"))
+    return _with_share(counts, "trial_count", "pct_of_total").orderBy(
+        F.desc("trial_count"), *_asc("sponsor_class", "study_type")
+    )
+
+
 def top_conditions(conditions: DataFrame, k=20) -> DataFrame:
     """The k conditions (exact text, null a group) with the most distinct study keys."""
     counts = conditions.groupBy("condition_name").agg(

@@ -30,6 +30,11 @@ def trials_by_phase_latest(spark, tables_dir):
     return analytics.trials_by_phase(versions.newest_per_key(studies, "_store_key", ["study_type", "phase"]))
 
 
+def sponsor_class_mix(spark, tables_dir):
+    """Staged study rows per lead-sponsor class and study type, with their share of all rows."""
+    return analytics.sponsor_class_mix(_studies(spark, tables_dir, ["sponsor_class", "study_type"]))
+
+
 def top_conditions(spark, tables_dir, k=20):
     """The k conditions with the most distinct study keys."""
     return analytics.top_conditions(staging.stg_conditions(raw(spark, tables_dir)), k=k)
@@ -208,6 +213,12 @@ TRIALS_BY_PHASE_SQL = with_staging(
 FROM stg_studies GROUP BY study_type, phase"""
 )
 
+SPONSOR_CLASS_MIX_SQL = with_staging(
+    f"""SELECT sponsor_class, study_type, COUNT(*) AS trial_count,
+       {_round(_PCT.format(num="COUNT(*)", den="SUM(COUNT(*)) OVER ()"), 2)} AS pct_of_total
+FROM stg_studies GROUP BY sponsor_class, study_type"""
+)
+
 TRIALS_BY_PHASE_LATEST_SQL = with_staging(
     f"""SELECT study_type, phase, COUNT(*) AS trial_count,
        {_round(_PCT.format(num="COUNT(*)", den="SUM(COUNT(*)) OVER ()"), 2)} AS pct_of_total
