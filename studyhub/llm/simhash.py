@@ -87,7 +87,7 @@ def _bucket_of(words, parities):
     return bucket
 
 
-def _local_roots(n, a, b):
+def local_roots(n, a, b):
     """Smallest reachable index of each of `n` nodes under the links a-b."""
     root = np.arange(n)
     while True:
@@ -140,7 +140,7 @@ def _meet(words, bucket, parities, near, far):
     group = np.cumsum(first) - 1
     heads = np.flatnonzero(first)
     linked = is_near[heads][group]
-    return _local_roots(len(words), owners[heads][group][linked], owners[linked])
+    return local_roots(len(words), owners[heads][group][linked], owners[linked])
 
 
 def fingerprint_links(fingerprints, max_distance=3, variants_per_bucket=VARIANTS_PER_BUCKET):
