@@ -28,65 +28,116 @@ PARTITION_TOKENS = 8_000_000
 K1, B = 1.2, 0.75
 QUERY_TERMS = 24
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-# A word of plain Latin letters with punctuation behind it is tokenised in these two parts.
-_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&()*+,./:;=?@^_~-]*)")
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+# How the tokeniser cuts lower-case text of the Latin-1 range into words, digits and runs of other signs.
+_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9¹²³¼½¾]|[^\sa-zªµºß-öø-ÿ0-9¹²³¼½¾]+")
+_OTHER = re.compile(r"[^\x00-\xff]|<\|")
+
+
+class _WordNumbers(dict):
+    """Number of each word; a new word gets the next one and waits in `new` to be encoded."""
+
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, word):
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
 
 
 class TokenCache:
-    """Token ids of texts, with the ids of each white-space separated piece remembered.
+    """Token ids of texts, with the ids of each word remembered.
 
-    The tokeniser drops white space and never joins what it separates, so a
-    text's ids are those of its pieces in order.
+    The tokeniser lower-cases a text, cuts it into words and encodes each on
+    its own, so a text's ids are those of its words in order. Words of the
+    Latin-1 range are cut here and encoded without the steps that no longer
+    change them; a piece between white space with any other character, or with
+    the start of a special token, is one entry that the tokeniser handles whole.
     """
 
-    def __init__(self, path, most=400_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path, most=900_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.of_words = Tokenizer.from_file(path)
+        self.of_words.normalizer = None
+        split = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self.of_words.pre_tokenizer = pre_tokenizers.Sequence(split)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.most = most
         self.forget()
 
     def forget(self):
-        self.known, self.parts = {}, {}
-        self.first, self.size = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
-        self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
-
-    def _encode(self, texts):
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces):
-        split = {p: m.groups() if (m := _PARTS.fullmatch(p)) else (p, "") for p in pieces}
-        missing = [x for x in {x for pair in split.values() for x in pair if x} if x not in self.parts]
-        self.parts.update(zip(missing, self._encode(missing)))
-        for piece, pair in split.items():
-            ids = [i for x in pair if x for i in self.parts[x]]
-            at = self.known[piece] = len(self.known)
-            if at == len(self.first):
-                self.first, self.size = (np.concatenate((x, np.zeros_like(x))) for x in (self.first, self.size))
-            while self.used + len(ids) > len(self.flat):
-                self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
-            self.first[at], self.size[at] = self.used, len(ids)
-            self.flat[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-
-    def ids(self, text):
-        """Token ids of a text as unsigned 32-bit integers; null and empty texts have none."""
-        text = text or ""
-        if _ODD_SPACE.search(text):  # white space for Python only
-            return np.array(self._encode([text])[0], np.uint32)
-        pieces = text.split()
-        if not pieces:
-            return np.zeros(0, np.uint32)
-        if len(self.known) + len(self.parts) > self.most:
+        self.known = _WordNumbers()
+        self.first, self.size, self.flat = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def _encode(self, text):
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _words(self, text):
+        try:
+            text.encode("latin-1")
+            plain = "<|" not in text
+        except UnicodeEncodeError:
+            plain = False
+        if plain:
+            return _WORD.findall(text.lower())
+        words = []
+        for piece in text.split():
+            words += [piece] if _OTHER.search(piece) else _WORD.findall(piece.lower())
+        return words
+
+    def _learn(self):
+        """Encode the new words, all plain ones in one call."""
+        words, self.known.new = self.known.new, []
+        other = np.fromiter((_OTHER.search(w) is not None for w in words), bool, len(words))
+        plain = " ".join(w for w, o in zip(words, other) if not o)
+        ids = np.array(self.of_words.encode_batch_fast([plain], add_special_tokens=False)[0].ids, np.uint32)
+        size = np.zeros(len(words), np.int32)
+        size[~other] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        first = np.cumsum(size) - size
+        for at in np.flatnonzero(other):
+            whole = self._encode(words[at])
+            first[at], size[at] = len(ids), len(whole)
+            ids = np.concatenate((ids, whole))
+        self.first = np.concatenate((self.first, (first + len(self.flat)).astype(np.int32)))
+        self.size = np.concatenate((self.size, size))
+        self.flat = np.concatenate((self.flat, ids))
+
+    def ids(self, texts):
+        """Token ids of each text as unsigned 32-bit integers; null and empty texts have none."""
+        if len(self.known) > self.most:
             self.forget()
-        missing = {p for p in pieces if p not in self.known}
-        if missing:
-            self._learn(missing)
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        number = self.known.__getitem__
+        found = []
+        for text in texts:
+            text = text or ""
+            if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for Python only
+                found.append((None, self._encode(text)))
+            else:
+                words = self._words(text)
+                found.append((np.fromiter(map(number, words), np.int64, len(words)), None))
+        if self.known.new:
+            self._learn()
+        return [self._joined(at) if ids is None else ids for at, ids in found]
+
+    def _joined(self, at):
         size = self.size[at]
         ends = np.cumsum(size)
-        return self.flat[np.repeat(self.first[at] - ends + size, size) + np.arange(ends[-1])]
+        return self.flat[np.repeat(self.first[at] - ends + size, size) + np.arange(ends[-1] if len(at) else 0)]
+
+
+def _portions(texts, characters=2_000_000):
+    """The texts of an Arrow array in lists of about so many characters."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text.as_py())
+        size += len(portion[-1] or "")
+        if size >= characters:
+            yield portion
+            portion, size = [], 0
+    yield portion
 
 
 _CACHES = {}
@@ -105,8 +156,7 @@ def tokenized(docs, tokenizer_path, separator=SEPARATOR):
     @F.arrow_udf("struct<ids:binary,n_tokens:long,sketch:long>")
     def encode(texts: pa.Array) -> pa.Array:
         cache, ids, sizes, sketches = _token_cache(tokenizer_path), [], [], []
-        for text in texts:
-            tokens = cache.ids(text.as_py())
+        for tokens in (tokens for portion in _portions(texts) for tokens in cache.ids(portion)):
             # The token with the smallest hash: texts that share most tokens often share it.
             mixed = (tokens * np.uint32(2654435761)) ^ np.uint32(0x5BD1E995)
             sketches.append(int((mixed * np.uint32(2246822519)).min()) if len(tokens) else -1)

@@ -39,8 +39,9 @@ def test_cached_tokens_equal_the_tokenizers():
     rng = random.Random(4)
     pool = "aé'sSt.,!0 \n\t-_中\u0301<|>ª²ĸ"
     texts = ODD_TEXTS + ["".join(rng.choice(pool) for _ in range(rng.randrange(60))) for _ in range(800)]
-    for text in texts * 2:
-        assert cache.ids(text).tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    for at in range(0, 2 * len(texts), 7):
+        some = (texts * 2)[at : at + 7]
+        assert [i.tolist() for i in cache.ids(some)] == [plain.encode(t or "", add_special_tokens=False).ids for t in some]
 
 
 def test_every_token_is_packed_once(spark):
