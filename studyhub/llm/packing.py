@@ -55,7 +55,7 @@ class TokenCache:
     the start of a special token, is one entry that the tokeniser handles whole.
     """
 
-    def __init__(self, path, most=900_000):
+    def __init__(self, path, most=700_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -153,20 +153,28 @@ def _token_cache(path):
 def tokenized(docs, tokenizer_path, separator=SEPARATOR):
     """Add `ids` (tokens and `separator`, packed as unsigned 32-bit little-endian), `n_tokens` and `sketch`."""
 
-    @F.arrow_udf("struct<ids:binary,n_tokens:long,sketch:long>")
-    def encode(texts: pa.Array) -> pa.Array:
-        cache, ids, sizes, sketches = _token_cache(tokenizer_path), [], [], []
-        for tokens in (tokens for portion in _portions(texts) for tokens in cache.ids(portion)):
-            # The token with the smallest hash: texts that share most tokens often share it.
-            mixed = (tokens * np.uint32(2654435761)) ^ np.uint32(0x5BD1E995)
-            sketches.append(int((mixed * np.uint32(2246822519)).min()) if len(tokens) else -1)
-            ids.append(np.append(tokens, separator).astype("<u4").tobytes())
-            sizes.append(len(tokens) + 1)
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.int64())], ["ids", "n_tokens", "sketch"]
-        )
-
-    return docs.select("doc_id", encode("text").alias("t")).select("doc_id", "t.ids", "t.n_tokens", "t.sketch")
+    def sketch(tokens):
+        """The smallest hash of a text's tokens: texts that share most tokens often share it."""
+        mixed = (tokens * np.uint32(2654435761)) ^ np.uint32(0x5BD1E995)
+        return int((mixed * np.uint32(2246822519)).min()) if len(tokens) else -1
+
+    def encode(batches):
+        cache = _token_cache(tokenizer_path)
+        for batch in batches:
+            done = 0
+            for portion in _portions(batch["text"]):
+                tokens = cache.ids(portion)
+                columns = {
+                    "doc_id": batch["doc_id"].slice(done, len(portion)),
+                    "ids": pa.array([np.append(t, separator).astype("<u4").tobytes() for t in tokens], pa.binary()),
+                    "n_tokens": pa.array([len(t) + 1 for t in tokens], pa.int64()),
+                    "sketch": pa.array(map(sketch, tokens), pa.int64()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+                done += len(portion)
+
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return narrow.mapInArrow(encode, "doc_id long, ids binary, n_tokens long, sketch long")
 
 
 def _document_frequencies(texts, vocabulary):
