@@ -7,9 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-m-d or yyyy/m/d with one separator kind; anything else is not a full date.
-_FULL_DATE = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
-_YEAR_MONTH = r"^[0-9]{4}[-/][0-9]{1,2}$"
-_YEAR = r"^[0-9]{4}$"
+_FULL_DATE = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}\z"
+_YEAR_MONTH = r"^[0-9]{4}[-/][0-9]{1,2}\z"
+_YEAR = r"^[0-9]{4}\z"
+_NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
 def first_element(arr: Column) -> Column:
@@ -18,13 +19,17 @@ def first_element(arr: Column) -> Column:
 
 
 def text_to_double(text: Column) -> Column:
-    """Numeric text (or a JSON number read as text) to double; junk raises under ANSI."""
-    return text.cast("double")
+    """Numeric text (or a JSON number read as text) to double; any other text is an error.
+
+    Type suffixes such as `1.5d`, which a plain cast takes, are no numbers.
+    """
+    junk = F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double")
+    return F.when(text.isNull() | text.rlike(_NUMBER), text.cast("double")).otherwise(junk)
 
 
 def text_to_rounded_int(text: Column) -> Column:
     """Numeric text rounded to the nearest integer, halves away from zero."""
-    return F.round(text.cast("double"), 0).cast("int")
+    return F.round(text_to_double(text), 0).cast("int")
 
 
 def round_half_away(x: Column, digits: int) -> Column:

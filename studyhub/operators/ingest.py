@@ -92,14 +92,14 @@ def page_summary(parsed_pages: DataFrame) -> DataFrame:
 def page_walk(runs: DataFrame, summary: DataFrame) -> DataFrame:
     """Per run and page: whether the walk takes it, how many documents, and whether it stopped on an error.
 
-    Walk pages n = 1, 2, ...: stop before page n at the page cap, at the study
+    Walk pages n = 1, 2, ... (lower numbers are no pages): stop before page n at the page cap, at the study
     cap, at a missing page, at an unparseable page (an error) or at a page with
     no studies; stop after a page without a next-page token. The study cap
     trims the last page taken.
     """
     w = Window.partitionBy("run_id").orderBy("page_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    s = summary.join(runs.select("run_id", "max_pages", "max_studies"), "run_id")
+    s = summary.where("page_no >= 1").join(runs.select("run_id", "max_pages", "max_studies"), "run_id")
     s = s.withColumn("_rn", F.row_number().over(w))
     missing = F.col("page_no") != F.col("_rn")
     empty = F.coalesce(F.col("n_studies"), F.lit(0)) == 0
@@ -261,3 +261,23 @@ def ingest_report(runs: DataFrame, outcome_rows: DataFrame, parsed_pages: DataFr
 def parse_landed(pages: DataFrame) -> DataFrame:
     """Landed pages parsed once, without the body text."""
     return parse_pages(pages).drop("body")
+
+
+def unreadable_pages(runs: DataFrame, landed: DataFrame, retries: DataFrame) -> DataFrame:
+    """Pages of which no landed file can be read, with what is needed to fetch them again.
+
+    Files of the first fetch and of later ones count together. The token is
+    that of the file that landed last, a retry before a first fetch.
+    """
+    cols = ["run_id", "page_no", "page_id", "page_token", "landed_at", "body"]
+    files = landed.select(*cols, F.lit(0).alias("retry")).unionByName(retries.select(*cols, F.lit(1).alias("retry")))
+    newest = F.struct("landed_at", "retry", "page_id")
+    pages = parse_pages(files).groupBy("run_id", "page_no").agg(
+        F.count_if("parseable").alias("readable"),
+        F.count(F.lit(1)).alias("files"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.max_by(F.struct("page_token"), newest).alias("last"),
+    )
+    return pages.where("readable = 0").join(runs.select("run_id", "source", "page_size"), "run_id", "left").select(
+        "run_id", "page_no", "source", "page_size", "last.page_token", "files", "last_landed_at"
+    )

@@ -125,3 +125,33 @@ def status_transitions(raw: DataFrame) -> DataFrame:
             "ingested_at",
         )
     )
+
+
+def study_lookup(raw: DataFrame, nct_id: str, latest_only=False) -> DataFrame:
+    """Stored versions of one key, ranked newest first, or only the newest; none for an unknown key.
+
+    The key is matched by exact text at the scan. The newest alone is picked by
+    a combinable aggregate; a full history is ranked over partitions of its own
+    order, however many versions the key has.
+    """
+    own = raw.where(F.col("nct_id") == nct_id)
+    cols = ["id", "nct_id", "source", "raw_json", "content_hash", "ingested_at"]
+    if latest_only:
+        return newest_per_key(own, "nct_id", cols).withColumn("version_rank", F.lit(1))
+    ranks = ordered_index(own.select("id", "ingested_at"), _newest_first(), "rank")
+    ranks = ranks.select("id", (F.col("rank") + 1).cast("int").alias("version_rank"))
+    return own.join(ranks, "id").select(*cols, "version_rank")
+
+
+def stale_studies(raw: DataFrame, max_age_days=180, as_of=None) -> DataFrame:
+    """Keys whose newest version is more than `max_age_days` days of 24 hours older than `as_of`.
+
+    `as_of` defaults to the latest ingest time in the store. A key without any
+    ingest time is of unknown age and is listed with a null age.
+    """
+    newest = newest_per_key(raw.select("nct_id", "id", "ingested_at"), "nct_id", ["nct_id", "id", "ingested_at"])
+    until = F.lit(as_of).cast("timestamp_ntz") if as_of else raw.agg(F.max("ingested_at")).scalar()
+    age = F.timestamp_diff("MICROSECOND", F.col("ingested_at"), until)
+    day = 86_400_000_000
+    aged = newest.withColumn("_age", age).where(F.col("ingested_at").isNull() | (F.col("_age") > max_age_days * day))
+    return aged.select("nct_id", "id", "ingested_at", F.floor(F.col("_age") / day).cast("bigint").alias("age_days"))

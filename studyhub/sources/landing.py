@@ -3,8 +3,8 @@
 A page body is parsed once with a fixed envelope schema. The study documents
 stay JSON text (`array<string>` keeps each element's full structure, unknown
 fields included), so nothing about a document is lost before it is stored.
-Bodies that are not a JSON object are flagged, not dropped, so that they can
-be quarantined and counted as run errors.
+Bodies that are not one JSON object, whole and alone, are flagged, not dropped,
+so that they can be quarantined and counted as run errors.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,27 @@ from pyspark.sql import functions as F
 from studyhub import schemas
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
-_OBJECT_END = r"\}[ \t\r\n]*$"
+# A string right behind "studies": [ or behind another array element, as no object key can be.
+_STRING_ELEMENT = r'(?:"studies"\s*+:\s*+\[|[^"\s:\[{,]\s*+,)\s*+"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+[,\]]'
+
+
+def _is_one_value(text):
+    """Whether a text is exactly one JSON value.
+
+    The JSON reader stops after the first value. Text behind it breaks at least
+    one of two wrappings: what closes an array early is wrong in an object, and
+    the other way round.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce((in_array == 1) & (F.size(in_object) == 1), F.lit(False))
+
+
+def _with_string_quotes(studies, body):
+    """Array elements as JSON texts; elements that are strings get back the quotes that the parse took off."""
+    kinds = F.transform(F.expr("try_variant_get(try_parse_json(body), '$.studies', 'array<variant>')"), F.schema_of_variant)
+    quoted = F.zip_with(studies, kinds, lambda text, kind: F.when(kind == "STRING", F.to_json(F.array(text)).substr(F.lit(2), F.length(F.to_json(F.array(text))) - 2)).otherwise(text))
+    return F.when(body.rlike(_STRING_ELEMENT), F.coalesce(quoted, studies)).otherwise(studies)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -21,23 +41,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A body is parseable when it is a JSON object. The envelope parse flags bad
     text in `_corrupt`; a `studies` value of the wrong type also lands there,
-    so those rare rows are re-checked with a strict full parse.
+    so whether the body is one whole object is judged apart from it.
     """
     env = F.from_json("body", schemas.PAGE_ENVELOPE, schemas.PAGE_PARSE_OPTIONS)
     parsed = pages.withColumn("_env", env)
-    # The JSON reader stops after the first value, so also require the text to end the object.
-    ends = F.col("body").rlike(_OBJECT_END)
-    clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull() & ends
-    rescued = (
-        F.col("_env._corrupt").isNotNull()
-        & F.col("body").rlike(_OBJECT_START)
-        & ends
-        & F.try_parse_json("body").isNotNull()
-    )
+    whole = F.col("body").rlike(_OBJECT_START) & _is_one_value(F.col("body"))
+    clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull() & whole
+    rescued = F.col("_env._corrupt").isNotNull() & whole
     token = F.col("_env.nextPageToken")
     return (
         parsed.withColumn("parseable", F.coalesce(clean | rescued, F.lit(False)))
-        .withColumn("studies", F.when(clean, F.col("_env.studies")))
+        .withColumn("studies", F.when(clean, _with_string_quotes(F.col("_env.studies"), F.col("body"))))
         .withColumn("has_token", F.coalesce(token.isNotNull() & (token != ""), F.lit(False)))
         .withColumn("n_studies", F.size("studies"))
         .withColumn("n_studies", F.when(F.col("n_studies") >= 0, F.col("n_studies")))

@@ -30,13 +30,23 @@ from studyhub.sources.raw_store import RawStore
 from studyhub.sources.tables import read_table, table_path
 
 
-def file_stream(spark, schema, path, name_glob=None, max_files=None):
-    """A Parquet file stream of `path` (a folder), optionally only files matching `name_glob`."""
+# Input of one micro-batch; splits a backlog into more batches and leaves nothing out.
+MAX_BATCH_BYTES = 16 * 2**30
+
+
+def file_stream(spark, schema, path, name_glob=None, max_files=None, max_bytes=MAX_BATCH_BYTES):
+    """A Parquet file stream of `path` (a folder), optionally only files matching `name_glob`.
+
+    A micro-batch takes up to `max_files` files if given, else about
+    `max_bytes` of them, and one file at least.
+    """
     reader = spark.readStream.schema(schema)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(path)
 
 
@@ -72,16 +82,22 @@ def start_ingest_stream(spark, landing_path, runs, store, work_dir, trigger=None
             session, docs, store, attempt, ingest_jobs.LANDING_ORDER, base_id=last_id["value"]
         )
         last_id["value"] += new_rows.count()
-        new_rows.select("content_hash", "nct_id", "source", "page_id", "position").write.parquet(f"{attempt}/appended")
 
     writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
     return _run(writer, trigger)
 
 
-def appended_by_stream(spark, work_dir):
-    """Rows the ingest stream appended (a re-executed batch may log a row twice; it is stored once)."""
-    logged = spark.read.parquet(f"{work_dir}/batches/*/*/appended")
-    return logged.dropDuplicates(["content_hash"]).select("content_hash", "nct_id", "source", "page_id", "position")
+def appended_by_stream(spark, work_dir, store):
+    """Rows the ingest stream appended to `store`, one for each content.
+
+    Every attempt writes its new rows before it appends them. So a stop
+    between the two leaves rows that the store lacks, which don't count, and a
+    stop behind the append leaves nothing out; a repeated attempt lists a
+    content again, which is stored once.
+    """
+    listed = spark.read.parquet(f"{work_dir}/batches/*/*/new_rows")
+    listed = listed.select("content_hash", "nct_id", "source", "page_id", "position").dropDuplicates(["content_hash"])
+    return listed.join(store.scan(spark).select("content_hash"), "content_hash", "left_semi")
 
 
 def ingest_stream(spark, tables_dir, work_dir=None, trigger=None, max_files=None):
@@ -98,7 +114,7 @@ def ingest_stream(spark, tables_dir, work_dir=None, trigger=None, max_files=None
         max_files=max_files,
         name_glob="landed_pages.parquet",
     )
-    return appended_by_stream(spark, work)
+    return appended_by_stream(spark, work, store)
 
 
 def start_staging_stream(spark, store_path, sink_root, trigger=None, max_files=None, name_glob=None):

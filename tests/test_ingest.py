@@ -8,6 +8,7 @@ import pytest
 from studyhub.operators import ingest as ops
 from studyhub.plans import ingest
 from studyhub.session import fresh_dir
+from studyhub.sources import landing
 from studyhub.sources.raw_store import RawStore, open_store
 from tests import builders as B
 from tests.conftest import assert_same_rows
@@ -209,16 +210,14 @@ def test_empty_string_key_is_a_key_and_top_level_key_is_not(spark):
     assert got == [("", "inserted"), (None, "missing_key"), (None, "missing_key"), (None, "missing_key")]
 
 
-def test_store_keeps_source_and_round_trips_payload(spark):
-    doc = {"protocolSection": {"identificationModule": {"nctId": "NCT1"}}, "data": "test", "n": 1.0}
-    pages = [B.page_row(1, 1, 1, [doc], token=None)]
-    folder = B.write_tables({"ingest_runs": [B.run_row(1, source="custom_source")], "landed_pages": pages,
-                             "raw_studies": []})
-    result, store = ingest.ingest_into_fresh_store(spark, folder)
-    row = store.scan(spark).collect()[0]
-    assert row.source == "custom_source"
-    assert json.loads(row.raw_json) == doc
-    assert row.content_hash == B.fingerprint_of(doc)
+def test_each_run_stores_under_its_own_source(spark):
+    first, second = {**B.study("NCT7"), "extra": [1.0, None, "é"]}, B.study("NCT8")
+    runs = [B.run_row(1, source="feed_a"), B.run_row(2, source="feed_b")]
+    pages = [B.page_row(1, 1, 1, [first], token=None), B.page_row(2, 2, 1, [second, first], token=None)]
+    folder = B.write_tables({"ingest_runs": runs, "landed_pages": pages, "raw_studies": []})
+    _, store = ingest.ingest_into_fresh_store(spark, folder)
+    got = {r.nct_id: (r.source, json.loads(r.raw_json), r.content_hash) for r in store.scan(spark).collect()}
+    assert got == {"NCT7": ("feed_a", first, B.fingerprint_of(first)), "NCT8": ("feed_b", second, B.fingerprint_of(second))}
 
 
 def test_raw_scan_creates_an_empty_typed_store(spark, tmp_path):
@@ -252,3 +251,28 @@ def test_page_walk_has_one_row_per_run_and_page(spark, sf001):
     parsed = ops.parse_landed(ingest._pages(spark, sf001))
     summary = ops.page_summary(parsed)
     assert summary.count() == summary.select("run_id", "page_no").distinct().count()
+
+
+def test_bodies_are_read_whole(spark):
+    """Bodies made up for the test: text behind the first value, repeated keys, elements that are strings."""
+    good = {
+        1: ('{"studies":["bare","12",12,{"a":"x, \\"y\\""},null,"{\\"b\\":1}"]}', ["bare", "12", 12, {"a": 'x, "y"'}, None, '{"b":1}']),
+        2: ('{"studies":5,"k":1,"k":2}', []),
+        3: (' {"studies": [{"a": ["p", {"q": 1}, "r"]}, "s"]} \n', [{"a": ["p", {"q": 1}, "r"]}, "s"]),
+        4: ("{}", []),
+    }
+    bad = ['{"studies":[{"a":1}]}{"studies":[{"b":1}]}', '{"a":1}}', '{"a":1}],[{"b":2}', '{"a":1},"w":{"b":2}', '{"a":1} x', "[1]", "", '{"a":', "null"]
+    bodies = {**{i: b for i, (b, _) in good.items()}, **dict(enumerate(bad, 10))}
+    rows = [(i, 1, i, "f", b) for i, b in bodies.items()]
+    pages = spark.createDataFrame(rows, "page_id long, run_id long, page_no int, file_name string, body string")
+    assert sorted(r.page_id for r in landing.quarantine_pages(pages).collect()) == list(range(10, 10 + len(bad)))
+    got = {i: [] for i in good}
+    for r in landing.read_pages(pages).orderBy("page_id", "position").collect():
+        got[r.page_id].append(json.loads(r.study_json))
+    assert got == {i: elements for i, (_, elements) in good.items()}
+
+
+def test_walk_starts_at_page_one(spark):
+    pages = [B.page_row(i, 1, i, [B.study(f"NCT{i}")], token="t" if i < 2 else None) for i in range(3)]
+    folder = B.write_tables({"ingest_runs": [B.run_row(1)], "landed_pages": pages, "raw_studies": []})
+    assert sorted(r.page_no for r in ingest.bounded_ingest(spark, folder).collect()) == [1, 2]

@@ -46,11 +46,11 @@ def test_ingest_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path)
     runs = read_table(spark, sf001, "ingest_runs")
     shutil.copy(staged[0], landing / "a.parquet")
     jobs.start_ingest_stream(spark, str(landing), runs, store, work, max_files=1)
-    first = jobs.appended_by_stream(spark, work).count()
+    first = jobs.appended_by_stream(spark, work, store).count()
     for i, path in enumerate(staged[1:]):
         shutil.copy(path, landing / f"b{i}.parquet")
     jobs.start_ingest_stream(spark, str(landing), runs, store, work, max_files=1)
-    final = rows_of_spark(jobs.appended_by_stream(spark, work))
+    final = rows_of_spark(jobs.appended_by_stream(spark, work, store))
     assert len(final) >= first
     assert_same_rows(final, rows_of_spark(ingest.dedup_append(spark, sf001)))
     hashes = [r.content_hash for r in store.scan(spark).select("content_hash").collect()]
@@ -99,3 +99,21 @@ def test_kpi_stream_restart(spark, sf001, tmp_path):
         shutil.copy(p, source / f"b{i}.parquet")
     jobs.start_kpi_streams(spark, str(source), state)
     assert_same_rows(rows_of_spark(jobs.kpis_from_state(spark, state)), rows_of_spark(gold.overview_kpis(spark, sf001)))
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_ingest_stream_survives_a_stop_around_the_append(spark, sf001, monkeypatch, stored):
+    """The first append fails before or after it has stored its rows; the restart ends with the same rows."""
+    work = fresh_dir(spark, "stream-stop")
+    append = RawStore.append
+
+    def stop(store, rows):
+        if stored:
+            append(store, rows)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(RawStore, "append", stop)
+    with pytest.raises(Exception):
+        jobs.ingest_stream(spark, sf001, work_dir=work)
+    monkeypatch.setattr(RawStore, "append", append)
+    assert_same_rows(rows_of_spark(jobs.ingest_stream(spark, sf001, work_dir=work)), rows_of_spark(ingest.dedup_append(spark, sf001)))
