@@ -178,6 +178,11 @@ def dedup_append(spark, tables_dir):
     return new_rows.select("content_hash", "nct_id", "source", "page_id", "position")
 
 
+def ingest_errors_by_run(spark, tables_dir):
+    """Every page that a run could not read, wherever its walk stopped, to be fetched again."""
+    return ops.unreadable_pages(_runs(spark, tables_dir), _pages(spark, tables_dir), read_table(spark, tables_dir, "page_retries"))
+
+
 def incremental_since_watermark(spark, tables_dir):
     """Keyed landed documents whose last-update date is after the newest one already stored."""
     stored = parse_fields(read_table(spark, tables_dir, "raw_studies"), ["last_update"])

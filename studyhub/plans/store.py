@@ -54,6 +54,16 @@ def study_history(spark, tables_dir):
     return versions.study_history(raw(spark, tables_dir), requests)
 
 
+def study_lookup(spark, tables_dir, nct_id="NCT99999901", latest_only=False):
+    """All stored versions of one key, newest first, or only the newest."""
+    return versions.study_lookup(raw(spark, tables_dir), nct_id, latest_only)
+
+
+def stale_studies(spark, tables_dir, max_age_days=180, as_of=None):
+    """Keys whose newest stored version is older than the given age, to schedule their refresh."""
+    return versions.stale_studies(raw(spark, tables_dir), max_age_days, as_of)
+
+
 def status_transitions(spark, tables_dir):
     """Status changes between consecutive versions of each key."""
     return versions.status_transitions(raw(spark, tables_dir))

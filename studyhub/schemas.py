@@ -62,6 +62,7 @@ TABLES = {
     "raw_studies": RAW_STUDIES,
     "ingest_runs": INGEST_RUNS,
     "landed_pages": LANDED_PAGES,
+    "page_retries": LANDED_PAGES,
     "code_lists": CODE_LISTS,
     "history_requests": HISTORY_REQUESTS,
 }
