@@ -185,6 +185,24 @@ def fingerprint_links(fingerprints, max_distance=3, variants_per_bucket=VARIANTS
     return sent.groupBy("bucket").applyInArrow(link, "a long, b long")
 
 
+def _fingerprints(docs, id_col, text_col, shingle_words):
+    """Id, content hash and fingerprint of every row, stored."""
+    text = F.col(f"`{text_col}`")
+    prints = docs.select(
+        F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("content"), simhash_column(text, shingle_words).alias("fingerprint")
+    )
+    return stored(prints, "simhash")
+
+
+def _groups(prints, max_distance):
+    """`fingerprint`, `root` (one fingerprint for each group) and `first_id` of every distinct fingerprint."""
+    first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    roots = components(fingerprint_links(first.select("fingerprint"), max_distance))
+    return first.join(roots, first["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs, id_col="doc_id", text_col="text", shingle_words=3, max_distance=3):
     """Group documents whose SimHash fingerprints are linked.
 
@@ -195,18 +213,8 @@ def near_duplicates(docs, id_col="doc_id", text_col="text", shingle_words=3, max
     component's id unless all its documents have none. Other columns are
     ignored; an empty table gives an empty result.
     """
-    prints = stored(
-        docs.select(
-            F.col(f"`{id_col}`").alias("doc_id"),
-            simhash_column(F.col(f"`{text_col}`"), shingle_words).alias("fingerprint"),
-        ),
-        "simhash",
-    )
-    first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = components(fingerprint_links(first.select("fingerprint"), max_distance))
-    placed = first.join(roots, first["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    prints = _fingerprints(docs, id_col, text_col, shingle_words)
+    placed = _groups(prints, max_distance)
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = placed.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -215,12 +223,16 @@ def near_duplicates(docs, id_col="doc_id", text_col="text", shingle_words=3, max
 def keep_one_per_group(docs, shingle_words=3, max_distance=3):
     """Drop near-duplicates: of each linked group the document with the smallest id stays.
 
-    Keeps all columns. Rows that repeat an id are one document and stay once.
+    Keeps all columns. A document is an id with its text: rows that repeat both
+    stay once, different texts under one id, or without an id, are judged each
+    on their own. A document without an id stays only if its whole group has none.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    once = docs.dropDuplicates(["doc_id"])
-    return once.join(kept, once["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    prints = _fingerprints(docs, "doc_id", "text", shingle_words)
+    grouped = prints.join(_groups(prints, max_distance).select("fingerprint", "root"), "fingerprint")
+    best = grouped.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content")).alias("best"))
+    best = best.select("best.doc_id", "best.content")
+    same = docs["doc_id"].eqNullSafe(best["doc_id"]) & (F.xxhash64(docs["text"]) == best["content"])
+    return docs.join(best, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_groups(spark, tables_dir):
