@@ -3,7 +3,8 @@
 `python -m studyhub ingest --tables DIR --store PATH` ingests the folder's
 pending runs into the raw store at PATH (created when absent), prints the
 per-run report and exits with status 1 when a run stopped at an unreadable
-page (after the good pages were appended).
+page (after the good pages were appended). `dedup_append` and
+`scheduled_refresh` add to that store too when `--store` is given.
 
 Submitted with spark-submit on a cluster, the session comes from the
 submission; `spark.checkpoint.dir` must name shared storage for jobs that
@@ -20,6 +21,7 @@ from studyhub.sources.raw_store import open_store
 from studyhub.sources.tables import read_table
 from studyhub.streaming import jobs as streams
 
+STORE_JOBS = ("dedup_append", "scheduled_refresh")
 MODULES = (gold, ingest, quality, staging, store, streams)
 
 
@@ -37,7 +39,7 @@ def main(argv=None):
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--store", help="raw store folder that `ingest` appends to")
+    parser.add_argument("--store", help="raw store folder to append to")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "ingest":
@@ -52,7 +54,8 @@ def main(argv=None):
         )
         result.report.show(args.show, truncate=False)
         return 1 if result.failed else 0
-    result = find_job(args.job)(spark, args.tables)
+    options = {"store": open_store(spark, args.store)} if args.store and args.job in STORE_JOBS else {}
+    result = find_job(args.job)(spark, args.tables, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

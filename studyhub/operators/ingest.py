@@ -124,6 +124,7 @@ def page_walk(runs: DataFrame, summary: DataFrame) -> DataFrame:
         .cast("int")
         .alias("studies_taken"),
         (reached & ~missing & ~F.col("parseable")).alias("error"),
+        "has_token",
     )
 
 
@@ -133,10 +134,17 @@ def bounded_ingest(runs: DataFrame, parsed_pages: DataFrame) -> DataFrame:
     return walk.where("taken").select("run_id", "page_no", "page_id", "studies_taken")
 
 
-def run_errors(runs: DataFrame, parsed_pages: DataFrame) -> DataFrame:
-    """run_id, errors (1 when the run's walk stopped at an unparseable page)."""
-    walk = page_walk(runs, page_summary(parsed_pages))
-    return walk.groupBy("run_id").agg(F.max(F.col("error").cast("bigint")).alias("errors"))
+def finished_runs(runs: DataFrame, parsed_pages: DataFrame) -> DataFrame:
+    """Ids of the runs whose walk reached a cap or a page without a next-page token.
+
+    A run that stopped at a missing, empty or unreadable page isn't finished:
+    the page may land later.
+    """
+    taken = page_walk(runs, page_summary(parsed_pages)).where("taken").groupBy("run_id").agg(
+        F.count("*").alias("_pages"), F.sum("studies_taken").alias("_docs"), F.max(~F.col("has_token")).alias("_last")
+    )
+    at_cap = (F.coalesce("_pages", F.lit(0)) >= F.col("max_pages")) | (F.coalesce("_docs", F.lit(0)) >= F.col("max_studies"))
+    return runs.join(taken, "run_id", "left").where(F.col("_last") | at_cap).select("run_id").distinct()
 
 
 def taken_documents(runs: DataFrame, parsed_pages: DataFrame) -> DataFrame:
@@ -191,20 +199,19 @@ def outcomes(docs: DataFrame, winners: DataFrame) -> DataFrame:
 def stamp_new_rows(inserted_keys: DataFrame, docs: DataFrame, order_cols, base_id, ingested_at) -> DataFrame:
     """Store rows for inserted documents: ids after `base_id` in arrival order, source, timestamp.
 
-    Only the narrow arrival keys are sorted and indexed; the document payload
-    joins back on its unique (page_id, position).
+    The texts are left out: only narrow rows are sorted, indexed and kept, and
+    `with_documents` joins the texts in when the rows are stored.
     """
     indexed = ordered_index(
         inserted_keys.select(*order_cols, "page_id", "position"),
         [F.col(c).asc() for c in [*order_cols, "page_id", "position"]],
         name="_seq",
     ).select("page_id", "position", "_seq")
-    payload = docs.select("page_id", "position", "nct_id", "source", "study_json", "content_hash")
+    payload = docs.select("page_id", "position", "nct_id", "source", "content_hash")
     return indexed.join(payload, ["page_id", "position"]).select(
         (F.lit(base_id) + 1 + F.col("_seq")).cast("bigint").alias("id"),
         "nct_id",
         "source",
-        F.col("study_json").alias("raw_json"),
         "content_hash",
         F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
         "page_id",
@@ -212,6 +219,12 @@ def stamp_new_rows(inserted_keys: DataFrame, docs: DataFrame, order_cols, base_i
     )
 
 
+def with_documents(new_rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Adds `raw_json`, the document's text, to rows made by `stamp_new_rows`."""
+    texts = docs.select("page_id", "position", F.col("study_json").alias("raw_json"))
+    return new_rows.join(texts, ["page_id", "position"])
+
+
 def max_store_id(store_rows: DataFrame) -> int:
     """Largest stored id (0 for an empty store); a one-column aggregate."""
     value = store_rows.agg(F.max("id")).first()[0]

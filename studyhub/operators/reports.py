@@ -30,11 +30,19 @@ def overview_kpis(studies: DataFrame, conditions: DataFrame, locations: DataFram
 
 
 def _kpis(rows: DataFrame) -> DataFrame:
-    totals = rows.agg(
-        F.count_if(F.col("kind") == "study").alias("total_studies"),
-        F.count_if((F.col("kind") == "study") & (F.col("value") == COMPLETED)).alias("completed"),
-        F.count_distinct(F.when(F.col("kind") == "condition", F.col("value"))).alias("total_conditions"),
-        F.count_distinct(F.when(F.col("kind") == "country", F.col("value"))).alias("total_countries"),
+    return kpis_from_counts(rows.groupBy("kind", "value").count())
+
+
+def kpis_from_counts(counts: DataFrame) -> DataFrame:
+    """The headline row from the number of rows (`count`) of each `kind` and `value`."""
+    is_study, n = F.col("kind") == "study", F.col("count")
+    total = lambda wanted: F.coalesce(F.sum(F.when(wanted, n)), F.lit(0))
+    distinct = lambda kind: F.count_if((F.col("kind") == kind) & F.col("value").isNotNull())
+    totals = counts.agg(
+        total(is_study).alias("total_studies"),
+        total(is_study & (F.col("value") == COMPLETED)).alias("completed"),
+        distinct("condition").alias("total_conditions"),
+        distinct("country").alias("total_countries"),
     )
     return totals.select(
         "total_studies",
@@ -46,11 +54,15 @@ def _kpis(rows: DataFrame) -> DataFrame:
 
 
 def overview_kpis_from_store(raw: DataFrame) -> DataFrame:
-    """The headline row from one parse of the stored documents.
+    """The headline row from one parse of the stored documents."""
+    return _kpis(kpi_values(raw))
 
-    Each version yields one marker row (its status) plus one row per listed
-    condition and per site country; a single aggregation then counts the
-    marker rows and the distinct condition and country texts.
+
+def kpi_values(raw: DataFrame) -> DataFrame:
+    """What the headline numbers count, as `kind` and `value`.
+
+    Each version yields one `study` row (its status) plus one row per listed
+    `condition` and per site `country`.
     """
     parsed = parse_fields(raw, ["overall_status", "conditions", "locations"])
     empty = F.array().cast("array<string>")
@@ -66,8 +78,7 @@ def overview_kpis_from_store(raw: DataFrame) -> DataFrame:
     )
     # The marker is always present, so the outer explode only keeps the
     # optimizer from adding a size filter that would re-parse documents.
-    rows = parsed.select(F.explode_outer(F.concat(marker, conds, countries)).alias("_x")).select("_x.*")
-    return _kpis(rows)
+    return parsed.select(F.explode_outer(F.concat(marker, conds, countries)).alias("_x")).select("_x.*")
 
 
 def phase_distribution(by_phase: DataFrame) -> DataFrame:

@@ -51,15 +51,21 @@ def parse_fields(raw: DataFrame, fields, keep=()) -> DataFrame:
     return parsed.select(*keep, *cols)
 
 
-def _elements(parsed, keep, list_col, alias):
+def _elements(parsed, keep, list_col, alias, element_schema=None):
     """One row per element of `list_col` (absent, null or empty lists give none).
 
+    With `element_schema`, elements are JSON texts and parsed before the
+    explode, so that a later filter on their fields can't parse them again.
+
     `posexplode_outer` plus a filter on the position is used instead of
     `explode`: for an inner explode the optimizer adds a `size(list) > 0`
     filter that it pushes below the JSON parse, which would parse every
     document twice.
     """
-    exploded = parsed.select(*keep, "nct_id", F.posexplode_outer(list_col).alias("_pos", alias))
+    items = F.col(list_col)
+    if element_schema is not None:
+        items = F.transform(items, lambda item: F.from_json(item, element_schema))
+    exploded = parsed.select(*keep, "nct_id", F.posexplode_outer(items).alias("_pos", alias))
     return exploded.where(F.col("_pos").isNotNull()).drop("_pos")
 
 
@@ -132,13 +138,12 @@ def stg_interventions(raw: DataFrame, keep=()) -> DataFrame:
 
 def intervention_rows(parsed: DataFrame, keep=()) -> DataFrame:
     """stg_interventions rows from already parsed `nct_id` and `interventions` columns."""
-    items = _elements(parsed, keep, "interventions", "_item")
-    item = F.from_json("_item", schemas.INTERVENTION_ELEMENT)
+    items = _elements(parsed, keep, "interventions", "_item", schemas.INTERVENTION_ELEMENT)
     return items.select(
         *keep,
         "nct_id",
-        item.getField("type").alias("intervention_type"),
-        item.getField("name").alias("intervention_name"),
+        F.col("_item.type").alias("intervention_type"),
+        F.col("_item.name").alias("intervention_name"),
     )
 
 
@@ -149,9 +154,7 @@ def stg_locations(raw: DataFrame, keep=()) -> DataFrame:
 
 def location_rows(parsed: DataFrame, keep=()) -> DataFrame:
     """stg_locations rows from already parsed `nct_id` and `locations` columns."""
-    items = _elements(parsed, keep, "locations", "_item")
-    loc = F.from_json("_item", schemas.LOCATION_ELEMENT).alias("_loc")
-    items = items.select(*keep, "nct_id", loc)
+    items = _elements(parsed, keep, "locations", "_loc", schemas.LOCATION_ELEMENT)
     return items.select(
         *keep,
         "nct_id",

@@ -46,10 +46,15 @@ def ingest_pages(spark, runs, pages, store, work_dir, ingested_at=None):
     and fingerprint the taken documents (materialised, so the fingerprint is
     computed once), pick first arrivals of unseen content, materialise the
     outcomes, then append the new rows with ids after the store maximum.
+    Runs that an earlier ingest into this store read to their end are left out.
     Returns an IngestResult; `result.failed` is true when a run stopped at an
     unparseable page (the append has happened by then).
     """
     ingested_at = ingested_at or _now()
+    finished = store.finished_runs(spark)
+    if finished is not None:
+        runs = runs.join(finished, "run_id", "left_anti")
+        pages = pages.join(runs.select("run_id"), "run_id", "left_semi")
     parsed = filesystem.materialize(ops.parse_landed(pages), f"{work_dir}/parsed_pages")
     docs = ops.with_fingerprint(ops.key_check(ops.taken_documents(runs, parsed)))
     docs = filesystem.materialize(docs, f"{work_dir}/taken_documents")
@@ -63,18 +68,19 @@ def ingest_pages(spark, runs, pages, store, work_dir, ingested_at=None):
     new_rows = filesystem.materialize(
         ops.stamp_new_rows(inserted, docs, RUN_ORDER, base_id, ingested_at), f"{work_dir}/new_rows"
     )
-    store.append(new_rows)
+    store.append(ops.with_documents(new_rows, docs))
     report = filesystem.materialize(ops.ingest_report(runs, outcome_rows, parsed), f"{work_dir}/report")
+    store.record_finished(ops.finished_runs(runs, parsed))
     result = ops.IngestResult(outcomes=outcome_rows, report=report, appended=new_rows)
     for row in report.where(F.col("errors") > 0).select("run_id").collect():  # failing runs only
         log.error("run %s stopped at an unparseable page", row["run_id"])
     return result
 
 
-def ingest_into_fresh_store(spark, tables_dir, ingested_at=None):
-    """Runs `ingest_pages` for the folder's pending runs against a store over its raw_studies."""
+def ingest_into_fresh_store(spark, tables_dir, ingested_at=None, store=None):
+    """Runs `ingest_pages` for the folder's pending runs against `store`, or a new one over its raw_studies."""
     work = fresh_dir(spark, "ingest")
-    store = readonly_store(tables_dir, f"{work}/store")
+    store = store or readonly_store(tables_dir, f"{work}/store")
     result = ingest_pages(
         spark, _runs(spark, tables_dir), _pages(spark, tables_dir), store, f"{work}/steps", ingested_at
     )
@@ -163,14 +169,31 @@ def append_new_content(spark, docs, store, work_dir, order_cols, ingested_at=Non
     new_rows = filesystem.materialize(
         ops.stamp_new_rows(keys, docs, order_cols, base_id, ingested_at), f"{work_dir}/new_rows"
     )
-    store.append(new_rows)
+    store.append(ops.with_documents(new_rows, docs))
     return new_rows
 
 
-def dedup_append(spark, tables_dir):
-    """Appends every unseen keyed landed document (first arrival wins, no run caps); returns what was appended."""
+def insert_documents(spark, documents, store, ingested_at=None):
+    """Appends documents that come with their key: `nct_id`, `source` and `study_json`.
+
+    Of equal contents the first in the table's order is stored, and none that
+    the store has already. Rows without a key or without valid JSON are left
+    out. Returns the appended rows without their texts.
+    """
+    work = fresh_dir(spark, "insert")
+    given = documents.select("nct_id", "source", "study_json").withColumn("position", F.monotonically_increasing_id())
+    docs = filesystem.materialize(ops.with_fingerprint(given.withColumn("page_id", F.lit(0))), f"{work}/documents")
+    new_rows = append_new_content(spark, docs, store, work, [], ingested_at)
+    return new_rows.drop("page_id", "position")
+
+
+def dedup_append(spark, tables_dir, store=None):
+    """Appends every unseen keyed landed document (first arrival wins, no run caps); returns what was appended.
+
+    Appends to `store`, or to a new one over the folder's raw_studies.
+    """
     work = fresh_dir(spark, "dedup")
-    store = readonly_store(tables_dir, f"{work}/store")
+    store = store or readonly_store(tables_dir, f"{work}/store")
     docs = filesystem.materialize(
         landed_documents(_pages(spark, tables_dir), _runs(spark, tables_dir)), f"{work}/documents"
     )
@@ -200,9 +223,11 @@ def incremental_since_watermark(spark, tables_dir):
     )
 
 
-def scheduled_refresh(spark, tables_dir, retries=1):
+def scheduled_refresh(spark, tables_dir, retries=1, store=None):
     """Ingest pending runs, refresh the staging views over the grown store, validate the analytics.
 
+    Adds to `store`, or to a new one over the folder's raw_studies; runs that
+    an earlier refresh of the same store has finished are not read again.
     Each step starts only after the previous one succeeded; a step that
     raises is retried `retries` times.
     """
@@ -218,7 +243,7 @@ def scheduled_refresh(spark, tables_dir, retries=1):
 
     from studyhub.plans.gold import gold_parsed_once
 
-    _, store = attempt(ingest_into_fresh_store, spark, tables_dir)
+    _, store = attempt(ingest_into_fresh_store, spark, tables_dir, None, store)
     grown = store.scan(spark)
     attempt(staging.register_views, spark, grown)
     return attempt(lambda: reports.validate_analytics(spark, gold_parsed_once(spark, grown)))

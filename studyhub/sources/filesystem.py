@@ -57,13 +57,14 @@ def publish(df, table_root, partition_by=()):
 
 def read_published(spark, table_root, schema=None):
     """The newest committed version of a published table."""
-    versions = committed_versions(spark, table_root)
-    if not versions:
+    names = (name for name in reversed(list_dirs(spark, table_root)) if name.startswith("v"))
+    newest = next((name for name in names if exists(spark, f"{table_root}/{name}/_SUCCESS")), None)
+    if newest is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{table_root}/{versions[-1]}")
+    return reader.parquet(f"{table_root}/{newest}")
 
 
 def materialize(df, path):

@@ -66,13 +66,20 @@ class RawStore:
             .parquet(self.append_path)
         )
 
-
-def store_over_table(spark, tables_dir, label="store"):
-    """A store whose base is `<tables_dir>/raw_studies.parquet` and whose appends go to a fresh work folder."""
-    from studyhub.session import fresh_dir
-    from studyhub.sources.tables import table_path
-
-    return RawStore(fresh_dir(spark, label), [table_path(tables_dir, "raw_studies")])
+    @property
+    def runs_path(self):
+        """Folder beside the store that lists the fetch runs read to their end."""
+        return f"{self.append_path.rstrip('/')}-finished-runs"
+
+    def finished_runs(self, spark):
+        """Ids of the fetch runs that were read to their end; None before the first one."""
+        if filesystem.exists(spark, self.runs_path):
+            return spark.read.schema("run_id long").parquet(self.runs_path)
+        return None
+
+    def record_finished(self, runs):
+        """Remember the `run_id`s of `runs`; later ingests leave these runs out."""
+        runs.select(F.col("run_id").cast("long")).write.mode("append").parquet(self.runs_path)
 
 
 def open_store(spark, path):

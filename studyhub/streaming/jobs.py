@@ -10,9 +10,8 @@ restarted at any point.
 * Staging writes each micro-batch into sink folders keyed by batch id with
   overwrite, so a re-executed batch replaces its own output instead of
   duplicating it.
-* The headline numbers keep two small states: running totals (one row) and
-  the distinct condition and country values seen so far (bounded by the
-  vocabulary, not by the number of rows).
+* The headline numbers keep one state: how often each status, condition and
+  country was seen (bounded by the vocabulary, not by the number of rows).
 """
 
 import uuid
@@ -20,7 +19,6 @@ import uuid
 from pyspark.sql import functions as F
 
 from studyhub import schemas
-from studyhub.functions import whole_percent_half_even
 from studyhub.operators import ingest as ingest_ops
 from studyhub.operators import reports, staging
 from studyhub.plans import ingest as ingest_jobs
@@ -51,8 +49,11 @@ def file_stream(spark, schema, path, name_glob=None, max_files=None, max_bytes=M
 
 
 def _run(writer, trigger):
+    """Start a stream; one with a timed trigger is returned running, others when they are through."""
     writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
     query = writer.start()
+    if trigger and "processingTime" in trigger:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -151,61 +152,24 @@ def stream_staging(spark, tables_dir, sink_root=None, trigger=None, max_files=No
     return reports.row_counts(spark, staging_sinks(spark, root), name_col="view_name")
 
 
-def start_kpi_streams(spark, store_path, state_root, trigger=None, max_files=None, name_glob=None):
-    """Two streaming aggregations over the store: totals, and distinct conditions and countries."""
-
-    def source():
-        return file_stream(spark, schemas.RAW_STUDIES, store_path, name_glob, max_files).select(*schemas.RAW_COLUMNS)
-
-    def publisher(name):
-        def publish(batch, batch_id):
-            filesystem.publish(batch, f"{state_root}/{name}")
-
-        return publish
-
-    totals = staging.stg_studies(source(), columns=["overall_status"]).agg(
-        F.count(F.lit(1)).alias("total_studies"),
-        F.count_if(F.col("overall_status") == reports.COMPLETED).alias("completed"),
-    )
-    rows = source()
-    values = (
-        staging.stg_conditions(rows)
-        .select(F.lit("condition").alias("kind"), F.col("condition_name").alias("value"))
-        .unionByName(staging.stg_locations(rows).select(F.lit("country").alias("kind"), F.col("country").alias("value")))
-        .where(F.col("value").isNotNull())
-        .dropDuplicates(["kind", "value"])
-        .groupBy("kind")
-        .count()
+def start_kpi_stream(spark, store_path, state_root, trigger=None, max_files=None, name_glob=None):
+    """Counts every status, condition and country of the store; each micro-batch publishes all counts."""
+    rows = file_stream(spark, schemas.RAW_STUDIES, store_path, name_glob, max_files).select(*schemas.RAW_COLUMNS)
+    writer = (
+        reports.kpi_values(rows).groupBy("kind", "value").count().writeStream.outputMode("complete")
+        .foreachBatch(lambda counts, batch_id: filesystem.publish(counts, f"{state_root}/counts") and None)
+        .option("checkpointLocation", f"{state_root}/_checkpoint")
     )
-    for name, agg in (("totals", totals), ("distinct", values)):
-        writer = (
-            agg.writeStream.outputMode("complete")
-            .foreachBatch(publisher(name))
-            .option("checkpointLocation", f"{state_root}/_checkpoint_{name}")
-        )
-        _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def kpis_from_state(spark, state_root):
-    """The headline row from the latest published stream state."""
-    totals = filesystem.read_published(spark, f"{state_root}/totals")
-    distinct = filesystem.read_published(spark, f"{state_root}/distinct")
-    def distinct_of(kind):
-        return distinct.agg(
-            F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0)).cast("bigint")
-        ).scalar()
-
-    return totals.select(
-        F.col("total_studies").cast("bigint"),
-        F.col("completed").cast("bigint"),
-        whole_percent_half_even(F.col("completed"), F.col("total_studies")).alias("completed_pct"),
-        distinct_of("condition").alias("total_conditions"),
-        distinct_of("country").alias("total_countries"),
-    )
+    """The headline row from the counts published last, all of them of one moment."""
+    return reports.kpis_from_counts(filesystem.read_published(spark, f"{state_root}/counts"))
 
 
 def stream_overview_kpis(spark, tables_dir, state_root=None, trigger=None, max_files=None):
     """Headline numbers kept current by streaming the folder's store."""
     root = state_root or fresh_dir(spark, "kpi-stream")
-    start_kpi_streams(spark, tables_dir, root, trigger, max_files, name_glob="raw_studies.parquet")
+    start_kpi_stream(spark, tables_dir, root, trigger, max_files, name_glob="raw_studies.parquet")
     return kpis_from_state(spark, root)

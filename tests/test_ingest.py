@@ -276,3 +276,33 @@ def test_walk_starts_at_page_one(spark):
     pages = [B.page_row(i, 1, i, [B.study(f"NCT{i}")], token="t" if i < 2 else None) for i in range(3)]
     folder = B.write_tables({"ingest_runs": [B.run_row(1)], "landed_pages": pages, "raw_studies": []})
     assert sorted(r.page_no for r in ingest.bounded_ingest(spark, folder).collect()) == [1, 2]
+
+
+def test_a_lasting_store_reads_finished_runs_once(spark, tmp_path):
+    """Run 1 ends, run 2 reaches its cap, run 3 waits for its second page, which lands later."""
+    docs = [B.study(f"NCT{i}") for i in range(6)]
+    runs = [B.run_row(1), B.run_row(2, max_studies=1), B.run_row(3)]
+    pages = [B.page_row(1, 1, 1, docs[:2], token=None), B.page_row(2, 2, 1, docs[2:4]), B.page_row(3, 3, 1, docs[4:5])]
+    store = RawStore(str(tmp_path / "store")).create(spark)
+
+    def ingested(pages):
+        folder = B.write_tables({"ingest_runs": runs, "landed_pages": pages, "raw_studies": []})
+        result, _ = ingest.ingest_into_fresh_store(spark, folder, store=store)
+        return {r.run_id: (r.inserted, r.skipped) for r in result.report.collect()}
+
+    assert ingested(pages) == {1: (2, 0), 2: (1, 0), 3: (1, 0)}
+    assert ingested(pages) == {3: (0, 1)}
+    assert ingested([*pages, B.page_row(4, 3, 2, docs[5:], token=None)]) == {3: (1, 1)}
+    assert ingested(pages) == {}
+    assert store.scan(spark).count() == 5
+
+
+def test_documents_are_inserted_with_the_callers_key(spark, tmp_path):
+    store = RawStore(str(tmp_path / "store")).create(spark)
+    one, two = B.study("NCT1"), B.study("NCT2")
+    rows = [("K1", "own", json.dumps(one)), ("K2", "own", json.dumps(one, indent=1)), (None, "own", json.dumps(two)), ("K3", "own", "{")]
+    docs = spark.createDataFrame(rows, "nct_id string, source string, study_json string").coalesce(1)
+    assert [(r.id, r.nct_id, r.content_hash) for r in ingest.insert_documents(spark, docs, store).collect()] == [(1, "K1", B.fingerprint_of(one))]
+    assert ingest.insert_documents(spark, docs, store).count() == 0
+    (stored,) = store.scan(spark).collect()
+    assert (stored.nct_id, stored.source, json.loads(stored.raw_json)) == ("K1", "own", one)

@@ -14,6 +14,7 @@ from studyhub.session import fresh_dir
 from studyhub.sources.raw_store import RawStore
 from studyhub.sources.tables import read_table, table_path
 from studyhub.streaming import jobs
+from tests import builders as B
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -94,13 +95,36 @@ def test_kpi_stream_restart(spark, sf001, tmp_path):
     source.mkdir()
     state = fresh_dir(spark, "kpi-state")
     shutil.copy(parts[0], source / "a.parquet")
-    jobs.start_kpi_streams(spark, str(source), state)
+    jobs.start_kpi_stream(spark, str(source), state)
     for i, p in enumerate(parts[1:]):
         shutil.copy(p, source / f"b{i}.parquet")
-    jobs.start_kpi_streams(spark, str(source), state)
+    jobs.start_kpi_stream(spark, str(source), state)
     assert_same_rows(rows_of_spark(jobs.kpis_from_state(spark, state)), rows_of_spark(gold.overview_kpis(spark, sf001)))
 
 
+def test_timed_kpi_stream_follows_new_rows(spark, tmp_path):
+    source, state = tmp_path / "store", fresh_dir(spark, "kpi-timed")
+    source.mkdir()
+
+    def store(name, n, first):
+        places = [{"country": f"C{first + i}"} for i in range(n)]
+        modules = {"conditionsModule": {"conditions": [f"c{first + i}" for i in range(n)]}, "contactsLocationsModule": {"locations": places}}
+        status = {"statusModule": {"overallStatus": "COMPLETED"}}
+        rows = [B.raw_row(first, B.study("NCT1", **modules, **status)), B.raw_row(first + 1, B.study("NCT2"))][: 3 - n]
+        shutil.copy(table_path(B.write_tables({"raw_studies": rows}), "raw_studies"), source / name)
+
+    store("a.parquet", 1, 1)
+    query = jobs.start_kpi_stream(spark, str(source), state, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert tuple(jobs.kpis_from_state(spark, state).first()) == (2, 1, 50, 1, 1)
+        store("b.parquet", 2, 5)
+        query.processAllAvailable()
+        assert tuple(jobs.kpis_from_state(spark, state).first()) == (3, 2, 67, 3, 3)
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_ingest_stream_survives_a_stop_around_the_append(spark, sf001, monkeypatch, stored):
     """The first append fails before or after it has stored its rows; the restart ends with the same rows."""
