@@ -46,11 +46,6 @@ def newest_per_key(rows: DataFrame, key: str, value_cols) -> DataFrame:
     return rows.groupBy(key).agg(picked.alias("_v")).select("_v.*")
 
 
-def keep_latest(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Rows (carrying the store `id`) that belong to the newest version of their key."""
-    return rows.join(latest_ids(raw).select("id"), "id", "left_semi")
-
-
 def latest_study(raw: DataFrame) -> DataFrame:
     """All six store columns of the newest version of each key."""
     cols = ["nct_id", "id", "source", "raw_json", "content_hash", "ingested_at"]

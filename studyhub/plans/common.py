@@ -1,6 +1,5 @@
-"""Shared loaders for the jobs: the store scan and the staging sets of a table folder."""
+"""Shared loaders for the jobs: the store of a table folder, to scan or to append to elsewhere."""
 
-from studyhub.operators import staging
 from studyhub.sources.raw_store import RawStore
 from studyhub.sources.tables import read_table, table_path
 
@@ -13,8 +12,3 @@ def raw(spark, tables_dir):
 def readonly_store(tables_dir, append_path):
     """A store over the folder's raw_studies whose appends go to `append_path`."""
     return RawStore(append_path, [table_path(tables_dir, "raw_studies")])
-
-
-def sets(spark, tables_dir):
-    """The four staging sets over the folder's store."""
-    return staging.staging_sets(raw(spark, tables_dir))

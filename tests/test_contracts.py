@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from studyhub.plans import gold, ingest, staging, store
+from studyhub.plans import gold, ingest, quality, staging, store
 from studyhub.sources.tables import table_path
 from tests.conftest import assert_same_rows, rows_of_spark
 
@@ -92,3 +92,79 @@ def test_unreadable_pages(spark, tables_dir):
             want.append((run, page, *runs.get(run, (None, None)), last[3], len(own), last[0].isoformat()))
     got = rows_of_spark(ingest.ingest_errors_by_run(spark, tables_dir))
     assert want and Counter(got) == Counter(want)
+
+
+def field(document, *path):
+    """Text at a path under protocolSection; None where it or anything above it is missing."""
+    for part in ("protocolSection", *path):
+        document = document.get(part) if isinstance(document, dict) else None
+    return document
+
+
+def day(moment):
+    return moment and moment.date().isoformat()
+
+
+def test_version_counts_and_ingest_volume(spark, tables_dir):
+    keys, days = defaultdict(list), defaultdict(list)
+    for r in table(tables_dir, "raw_studies"):
+        keys[r["nct_id"]].append(r["ingested_at"])
+        days[day(r["ingested_at"]), r["source"]].append(r["nct_id"])
+    want = []
+    for key, moments in keys.items():
+        known = [m.isoformat() for m in moments if m]
+        want.append((key, len(moments), min(known, default=None), max(known, default=None)))
+    assert_same_rows(rows_of_spark(store.version_counts(spark, tables_dir)), want)
+    volume = [(*at, len(ids), len(set(ids) - {None})) for at, ids in days.items()]
+    assert_same_rows(rows_of_spark(store.ingest_volume_by_day(spark, tables_dir)), volume)
+
+
+def test_staged_texts(spark, tables_dir):
+    paths = {
+        "nct_id": ("identificationModule", "nctId"), "brief_title": ("identificationModule", "briefTitle"),
+        "study_type": ("designModule", "studyType"), "overall_status": ("statusModule", "overallStatus"),
+        "start_date": ("statusModule", "startDateStruct", "date"), "sponsor_class": ("sponsorCollaboratorsModule", "leadSponsor", "class"),
+        "phase": ("designModule", "phases"), "brief_summary": ("descriptionModule", "briefSummary"),
+    }
+    documents = [json.loads(r["raw_json"]) for r in table(tables_dir, "raw_studies")]
+    texts = [[field(d, *path) for path in paths.values()] for d in documents]
+    want = [tuple((v[0] if v else None) if isinstance(v, list) else v for v in row) for row in texts]
+    assert_same_rows(rows_of_spark(staging.stg_studies(spark, tables_dir).select(*paths)), want)
+
+    titles = defaultdict(set)
+    for key, title, *_ in want:
+        if key is not None and title is not None:
+            titles[title].add(key)
+    shared = [(title, len(ids), tuple(sorted(ids))) for title, ids in titles.items() if len(ids) > 1]
+    assert_same_rows(rows_of_spark(quality.duplicate_titles(spark, tables_dir)), shared)
+
+
+def test_sites_and_countries(spark, tables_dir):
+    sites = []
+    for r in table(tables_dir, "raw_studies"):
+        document = json.loads(r["raw_json"])
+        for site in field(document, "contactsLocationsModule", "locations") or []:
+            place = site if isinstance(site, dict) else {}
+            sites.append((field(document, "identificationModule", "nctId"), *map(place.get, ("facility", "city", "state", "country"))))
+    assert_same_rows(rows_of_spark(staging.stg_locations(spark, tables_dir).drop("latitude", "longitude")), sites)
+    studies, rows = defaultdict(set), Counter(s[4] for s in sites if s[4] is not None)
+    for key, *_, country in sites:
+        if country is not None:
+            studies[country] |= {key} - {None}
+    total = sum(map(len, studies.values()))
+    want = [(c, len(ids), rows[c], share(len(ids), total)) for c, ids in studies.items()]
+    assert rows_of_spark(gold.trials_by_country(spark, tables_dir)) == sorted(want, key=lambda r: (-r[1], r[0]))[:20]
+
+
+def test_document_sections(spark, tables_dir):
+    seen = defaultdict(list)
+    for r in table(tables_dir, "raw_studies"):
+        document = json.loads(r["raw_json"])
+        inner = document.get("protocolSection")
+        for path in {*document, *(f"protocolSection.{k}" for k in (inner if isinstance(inner, dict) else ()))}:
+            seen[path].append(day(r["ingested_at"]))
+    want = []
+    for path, days in seen.items():
+        known = [d for d in days if d]
+        want.append((path, len(days), min(known, default=None), max(known, default=None)))
+    assert_same_rows(rows_of_spark(quality.schema_drift(spark, tables_dir)), want)
