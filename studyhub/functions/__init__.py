@@ -11,7 +11,7 @@ from studyhub.functions.columns import (
     whole_percent_half_even,
 )
 from studyhub.functions.codes import concat_label, normalize_phase, phase_order
-from studyhub.functions.fingerprint import canonical_json, content_hash, fingerprint
+from studyhub.functions.fingerprint import canonical_json, content_hash, fingerprint, section_hashes
 
 __all__ = [
     "canonical_json",
@@ -25,6 +25,7 @@ __all__ = [
     "partial_date",
     "phase_order",
     "round_half_away",
+    "section_hashes",
     "text_to_double",
     "text_to_rounded_int",
     "whole_percent_half_even",

@@ -6,9 +6,10 @@ latest version is a combinable max aggregate, and per-key ordering uses a
 global range-partitioned index (see `sequence.ordered_index`).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studyhub.functions import full_date, month_diff, section_hashes
 from studyhub.operators.sequence import ordered_index
 from studyhub.operators.staging import parse_fields
 
@@ -150,3 +151,81 @@ def stale_studies(raw: DataFrame, max_age_days=180, as_of=None) -> DataFrame:
     day = 86_400_000_000
     aged = newest.withColumn("_age", age).where(F.col("ingested_at").isNull() | (F.col("_age") > max_age_days * day))
     return aged.select("nct_id", "id", "ingested_at", F.floor(F.col("_age") / day).cast("bigint").alias("age_days"))
+
+
+def _with_previous(versions: DataFrame, *cols) -> DataFrame:
+    """Adds `previous`: a struct of `cols` of the same key's version before; null for its first one."""
+    indexed = ordered_index(versions, [F.col("nct_id").asc(), *_oldest_first()])
+    before = indexed.select(
+        (F.col("seq") + 1).alias("seq"), F.col("nct_id").alias("_key"), F.struct(*cols).alias("previous")
+    )
+    same_key = F.col("_key").eqNullSafe(F.col("nct_id")) & F.col("previous").isNotNull()
+    return indexed.join(before, "seq", "left").withColumn("previous", F.when(same_key, F.col("previous"))).drop("_key")
+
+
+def completion_delays(raw: DataFrame) -> DataFrame:
+    """How far each key's primary completion date moved between its first and its newest dated version.
+
+    Only full dates count; keys without any are left out.
+    """
+    texts = parse_fields(raw, ["completion_date"], keep=("nct_id", "id", "ingested_at"))
+    dated = texts.select("nct_id", "id", "ingested_at", full_date(F.col("completion_date")).alias("day"))
+    versions = _with_previous(dated.where("day is not null"), "day")
+    return versions.groupBy("nct_id").agg(
+        F.min_by("day", "seq").alias("first_completion"),
+        F.max_by("day", "seq").alias("latest_completion"),
+        F.count_if(F.col("previous.day") != F.col("day")).alias("date_changes"),
+    ).select(
+        "nct_id", "first_completion", "latest_completion",
+        month_diff(F.col("first_completion"), F.col("latest_completion")).alias("months_moved"), "date_changes",
+    )
+
+
+def status_by_month(raw: DataFrame) -> DataFrame:
+    """Studies per overall status at each month's end, by the versions stored until then.
+
+    A key's newest version of a month counts from that month until the next
+    month in which the key got one. Only these changes are summed up, one row
+    per month and status, and months between them are filled in last.
+    """
+    known = raw.where("ingested_at is not null")
+    month = F.trunc(F.to_date("ingested_at"), "month").alias("month")
+    statuses = parse_fields(known, ["overall_status"], keep=("nct_id", "id", "ingested_at"))
+    newest = statuses.groupBy("nct_id", month).agg(
+        F.max_by(F.struct("overall_status"), F.struct("ingested_at", "id")).alias("_v")
+    )
+    until = F.lead("month").over(Window.partitionBy("nct_id").orderBy("month"))
+    spans = newest.select("month", until.alias("until"), "_v.overall_status")
+    steps = F.array(
+        F.struct("month", F.lit(1).alias("step")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("step"))
+    )
+    changes = spans.select("overall_status", F.inline(steps)).where("month is not null")
+    changes = changes.groupBy("overall_status", "month").agg(F.sum("step").alias("step"))
+    by_month = Window.partitionBy("overall_status").orderBy("month")
+    last = known.agg(F.trunc(F.to_date(F.max("ingested_at")), "month")).scalar()
+    counts = changes.select(
+        "overall_status", "month", F.sum("step").over(by_month).alias("studies"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last).alias("through"),
+    )
+    months = F.explode(F.sequence("month", "through", F.expr("interval 1 month"))).alias("month")
+    return counts.where("studies > 0").select(months, "overall_status", "studies")
+
+
+def sections(raw: DataFrame) -> DataFrame:
+    """Each stored version with the digests of its document's sections (null if it is no JSON object)."""
+    return raw.select("id", "nct_id", "ingested_at", section_hashes("raw_json").alias("sections"))
+
+
+def section_changes(versions: DataFrame) -> DataFrame:
+    """Sections that a version added, removed or changed against the one before; takes `sections` rows."""
+    pairs = _with_previous(versions.where("sections is not null"), "sections").where("previous is not null")
+    new, old = F.col("sections"), F.col("previous.sections")
+    names = F.array_union(F.map_keys(new), F.map_keys(old))
+    compared = F.transform(names, lambda name: F.struct(
+        name.alias("section"), F.try_element_at(new, name).alias("new"), F.try_element_at(old, name).alias("old")
+    ))
+    differing = F.filter(compared, lambda s: ~s["new"].eqNullSafe(s["old"]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return pairs.select("id", "nct_id", "ingested_at", F.inline(differing)).select(
+        "id", "nct_id", "ingested_at", "section", change.alias("change")
+    )

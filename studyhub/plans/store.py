@@ -69,6 +69,27 @@ def status_transitions(spark, tables_dir):
     return versions.status_transitions(raw(spark, tables_dir))
 
 
+def completion_delays(spark, tables_dir):
+    """How far each study's primary completion date has moved since its first stored version."""
+    return versions.completion_delays(raw(spark, tables_dir))
+
+
+def status_by_month(spark, tables_dir):
+    """Studies per overall status at the end of each month, as the store knew it then."""
+    return versions.status_by_month(raw(spark, tables_dir))
+
+
+def section_changes(spark, tables_dir, target_root=None):
+    """Writes the audit trail of the store, the sections each new version changed, and returns it.
+
+    Section digests are stored first, so that ordering the versions reads no document again.
+    """
+    sections = filesystem.materialize(versions.sections(raw(spark, tables_dir)), fresh_dir(spark, "sections"))
+    root = target_root or fresh_dir(spark, "section-changes")
+    filesystem.publish(versions.section_changes(sections), root)
+    return filesystem.read_published(spark, root)
+
+
 def ingest_volume_by_day(spark, tables_dir):
     """Stored rows and distinct keys per ingest day and source."""
     return versions.ingest_volume_by_day(raw(spark, tables_dir))

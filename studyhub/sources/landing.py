@@ -37,7 +37,7 @@ def _with_string_quotes(studies, body):
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Adds `parseable`, `studies` (array of JSON texts or null) and `has_token` to landed pages.
+    """Adds `parseable`, `studies` (array of JSON texts or null), `next_page_token` and `has_token` to landed pages.
 
     A body is parseable when it is a JSON object. The envelope parse flags bad
     text in `_corrupt`; a `studies` value of the wrong type also lands there,
@@ -52,6 +52,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("parseable", F.coalesce(clean | rescued, F.lit(False)))
         .withColumn("studies", F.when(clean, _with_string_quotes(F.col("_env.studies"), F.col("body"))))
+        .withColumn("next_page_token", token)
         .withColumn("has_token", F.coalesce(token.isNotNull() & (token != ""), F.lit(False)))
         .withColumn("n_studies", F.size("studies"))
         .withColumn("n_studies", F.when(F.col("n_studies") >= 0, F.col("n_studies")))
@@ -67,7 +68,7 @@ def page_documents(parsed_pages: DataFrame, keep_pages=False) -> DataFrame:
     position is used either way: an inner explode makes the optimizer push a
     `size(studies) > 0` filter below the page parse, parsing every page twice.)
     """
-    cols = [c for c in parsed_pages.columns if c not in ("studies", "body")]
+    cols = [c for c in parsed_pages.columns if c not in ("studies", "body", "next_page_token")]
     out = parsed_pages.select(*cols, F.posexplode_outer("studies").alias("position", "study_json"))
     if not keep_pages:
         out = out.where(F.col("position").isNotNull())
