@@ -37,6 +37,9 @@ _ARROW = {
 }
 
 
+_ARROW["page_retries"] = _ARROW["landed_pages"]
+
+
 def canonical(value):
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=True)
 
