@@ -3,8 +3,9 @@
 `python -m studyhub ingest --tables DIR --store PATH` ingests the folder's
 pending runs into the raw store at PATH (created when absent), prints the
 per-run report and exits with status 1 when a run stopped at an unreadable
-page (after the good pages were appended). `dedup_append` and
-`scheduled_refresh` add to that store too when `--store` is given.
+page (after the good pages were appended). `dedup_append`,
+`scheduled_refresh` and `daily_ingest` add to that store too when `--store` is
+given.
 
 Submitted with spark-submit on a cluster, the session comes from the
 submission; `spark.checkpoint.dir` must name shared storage for jobs that
@@ -15,14 +16,14 @@ rows are shown.
 import argparse
 import sys
 
-from studyhub.plans import gold, ingest, quality, staging, store
+from studyhub.plans import gold, ingest, quality, refresh, staging, store
 from studyhub.session import build_session, fresh_dir
 from studyhub.sources.raw_store import open_store
 from studyhub.sources.tables import read_table
 from studyhub.streaming import jobs as streams
 
-STORE_JOBS = ("dedup_append", "scheduled_refresh")
-MODULES = (gold, ingest, quality, staging, store, streams)
+STORE_JOBS = ("dedup_append", "scheduled_refresh", "daily_ingest")
+MODULES = (gold, ingest, quality, refresh, staging, store, streams)
 
 
 def find_job(name):

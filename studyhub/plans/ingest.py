@@ -173,18 +173,28 @@ def append_new_content(spark, docs, store, work_dir, order_cols, ingested_at=Non
     return new_rows
 
 
-def insert_documents(spark, documents, store, ingested_at=None):
-    """Appends documents that come with their key: `nct_id`, `source` and `study_json`.
-
-    Of equal contents the first in the table's order is stored, and none that
-    the store has already. Rows without a key or without valid JSON are left
-    out. Returns the appended rows without their texts.
+def insert_documents(spark, documents, store, order_by=(), ingested_at=None):
+    """Stores documents that come with their key: `nct_id`, `source` and `study_json`.
+
+    Key and source are stored as given, whatever the document says. Of equal
+    contents the first by the columns `order_by` is stored, and none that the
+    store has already. Rows without a key or without valid JSON are never
+    stored. Returns every given row without its text, with `content_hash` and
+    `inserted`.
     """
     work = fresh_dir(spark, "insert")
-    given = documents.select("nct_id", "source", "study_json").withColumn("position", F.monotonically_increasing_id())
-    docs = filesystem.materialize(ops.with_fingerprint(given.withColumn("page_id", F.lit(0))), f"{work}/documents")
-    new_rows = append_new_content(spark, docs, store, work, [], ingested_at)
-    return new_rows.drop("page_id", "position")
+    rest = [c for c in documents.columns if c != "study_json"]
+    order = {f"_order{n}": F.col(c) for n, c in enumerate(order_by)}
+    given = documents.select(
+        F.struct(*rest).alias("given"), "nct_id", "source", "study_json", *(c.alias(name) for name, c in order.items()),
+        F.lit(0).alias("page_id"), F.monotonically_increasing_id().alias("position"),
+    )
+    docs = filesystem.materialize(ops.with_fingerprint(given), f"{work}/documents")
+    stored = append_new_content(spark, docs, store, work, list(order), ingested_at)
+    stored = stored.select("position", F.lit(True).alias("inserted"))
+    return docs.join(stored, "position", "left").select(
+        "given.*", "content_hash", F.coalesce("inserted", F.lit(False)).alias("inserted")
+    )
 
 
 def dedup_append(spark, tables_dir, store=None):

@@ -302,7 +302,10 @@ def test_documents_are_inserted_with_the_callers_key(spark, tmp_path):
     one, two = B.study("NCT1"), B.study("NCT2")
     rows = [("K1", "own", json.dumps(one)), ("K2", "own", json.dumps(one, indent=1)), (None, "own", json.dumps(two)), ("K3", "own", "{")]
     docs = spark.createDataFrame(rows, "nct_id string, source string, study_json string").coalesce(1)
-    assert [(r.id, r.nct_id, r.content_hash) for r in ingest.insert_documents(spark, docs, store).collect()] == [(1, "K1", B.fingerprint_of(one))]
-    assert ingest.insert_documents(spark, docs, store).count() == 0
+    first = ingest.insert_documents(spark, docs, store, order_by=["nct_id"])
+    assert [(r.nct_id, r.content_hash) for r in first.where("inserted").collect()] == [("K1", B.fingerprint_of(one))]
+    assert [(r.id, r.nct_id, r.content_hash) for r in store.scan(spark).collect()] == [(1, "K1", B.fingerprint_of(one))]
+    again = ingest.insert_documents(spark, docs, store, order_by=["nct_id"])
+    assert again.count() == docs.count() and again.where("inserted").count() == 0
     (stored,) = store.scan(spark).collect()
     assert (stored.nct_id, stored.source, json.loads(stored.raw_json)) == ("K1", "own", one)
