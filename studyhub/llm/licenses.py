@@ -10,7 +10,7 @@ that merely resembles a licence stays unnamed.
 from pyspark.sql import functions as F
 
 from studyhub.llm.common import read_corpus_table, stored
-from studyhub.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
+from studyhub.llm.license_texts import LICENSE_NOTICES, notice_names, whole_texts
 
 _COPYRIGHT_LINE = r"(?im)^[^A-Za-z0-9\n]*(?:copyright(?:\s*(?:\(c\)|©|[0-9]{4})|\s+(?:by|holder:))|\(c\)\s*[0-9]{4}|©).*$|^[^A-Za-z0-9\n]*all rights reserved[^A-Za-z0-9\n]*$"
 # Spellings that count as the same word: the first becomes the second.
@@ -26,6 +26,18 @@ SPELLINGS = [
     ("v", "version"),
 ]
 
+# What notices say before and after the name of the licence, in canonical form.
+_THINGS = (
+    "article|book|code|content|contents|data|database|dataset|document|documentation|file|files|font|image|images|library|material|model|module|"
+    "package|page|photo|post|product|program|project|repository|script|site|software|text|tool|website|work"
+)
+_LEAD = (
+    rf"^(?:(?:(?:this|these|the|our|all) )?(?:[\p{{L}}]+ )?(?:{_THINGS}) (?:is|are) )?(?:free software )?(?:made )?"
+    r"(?:licensed|released|distributed|published|available|provided|offered|shared|covered)(?: under| by| according to)(?: the)?(?: terms(?: and conditions)? of)?(?: an?)? "
+    r"|^spdx license identifier |^license "
+)
+_TAIL = r" (?:the license|(?:please )?see (?:the )?(?:license|copying)(?: file)?(?: txt| md)?(?: for (?:more )?(?:details|information))?)$"
+
 
 def canonical_text(text):
     """Lower-case words with single spaces, without copyright lines and in one spelling."""
@@ -41,6 +53,22 @@ def _digest(text):
     return F.sha2(canonical_text(text), 256)
 
 
+def _notice_digest(line):
+    """Digest of a notice line that is the same for every usual wording around the licence's name.
+
+    "This work is released under the terms of the MIT License" and "Licensed
+    under MIT" both come down to "under mit". A "+" behind a version means
+    "or later".
+    """
+    key = canonical_text(F.regexp_replace(line, r"(?<=[0-9])\+", " or later"))
+    key = F.regexp_replace(key, _LEAD, "under ")
+    named = F.regexp_replace(key, _TAIL, "")
+    named = F.regexp_replace(named, r" (?:the|license|version)(?= |$)", "")
+    named = F.regexp_replace(named, r" v(?=[0-9])", " ")
+    named = F.regexp_replace(named, r"(?<= [0-9]) 0(?= |$)", "")
+    return F.sha2(F.when(key.startswith("under "), named).otherwise(key), 256)
+
+
 def find_licenses(docs, licenses=None, notices=None, id_col="doc_id", text_col="text"):
     """Name the licence that a text is and the licences that its lines refer to.
 
@@ -51,14 +79,16 @@ def find_licenses(docs, licenses=None, notices=None, id_col="doc_id", text_col="
     is no licence; repeated rows stay; other columns are ignored.
     """
     spark = docs.sparkSession
-    known = [(n, t, True) for n, t in licenses or LICENSE_TEXTS] + [(n, t, False) for n, t in notices or LICENSE_NOTICES]
+    notices = notices or LICENSE_NOTICES + [(n, f"Licensed under {name}") for n, name in notice_names()]
+    known = [(n, t, True) for n, t in licenses or whole_texts()] + [(n, t, False) for n, t in notices]
     known = spark.createDataFrame(known, "name string, text string, whole boolean")
-    known = known.select(_digest(F.col("text")).alias("digest"), "name", "whole").distinct()
+    digest = F.when(F.col("whole"), _digest(F.col("text"))).otherwise(_notice_digest(F.col("text")))
+    known = stored(known.select(digest.alias("digest"), "name", "whole").distinct(), "known-licenses")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), text.alias("text"))
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: F.lower(line).rlike("licen[cs]e"))
     digests = stored(
-        texts.select("doc_id", _digest(F.col("text")).alias("digest"), F.array_distinct(F.transform(lines, _digest)).alias("lines")),
+        texts.select("doc_id", _digest(F.col("text")).alias("digest"), F.array_distinct(F.transform(lines, _notice_digest)).alias("lines")),
         "license-digests",
     )
     whole = known.where("whole").groupBy("digest").agg(F.min("name").alias("license"))
