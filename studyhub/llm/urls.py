@@ -23,8 +23,36 @@ HOST_RULES = [
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 ]
-# Words that mark a page as unwanted wherever they stand alone in its host or path.
-BLOCKED_WORDS = ["casino", "escort", "hentai", "pills", "porn", "spam", "viagra", "warez", "xxx"]
+# Words that mark a page as unwanted wherever they stand alone in its host or path, in any case.
+BLOCKED_WORDS = sorted(
+    set(
+        # gambling
+        """casino casinos kasino gambling gambler gamblers betting poker roulette blackjack baccarat jackpot jackpots sportsbook sportsbooks
+        bookmaker bookmakers bookie bookies freebet freebets freespins sportwetten gluecksspiel apuestas bet365 1xbet onlinecasino onlinepoker
+        """
+        # pornography and paid sex
+        """porn porno pornos porns pornography pornographic pornstar pornstars xxx xxxx hentai escort escorts milf milfs camgirl camgirls sexcam sexcams
+        livesex sexchat sexshop nudes erotica erotik nsfw hardcoresex blowjob blowjobs hooker hookers callgirl callgirls onlyfans
+        """
+        # medicine without prescription
+        """pills viagra cialis levitra kamagra sildenafil tadalafil xanax valium tramadol oxycodone phentermine potenzmittel
+        """
+        # pirated software and media
+        """warez keygen keygens serialz nulled pirated piratebay appz
+        """
+        # spam and fraud
+        """spam spams spammer spammers spamming linkfarm linkfarms getrichquick
+        """.split()
+    )
+)
+# Words that are harmless in the title of an article but tell what a site is for, so they count in the host only.
+BLOCKED_HOST_WORDS = sorted(
+    set(
+        """bet bets wager wagers gamble wetten slot slots lotto lottery lotteries bingo sex sexy nude naked erotic xvideos hookup hookups
+        pill meds steroids crack cracks cracked torrent torrents payday backlinks
+        """.split()
+    )
+)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _RULES = "rule string, action string, specificity int, expression string, tokens array<string>"
 
@@ -38,9 +66,10 @@ def host_rule(action, rule):
     return rule, action, len(rule), rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", tokens
 
 
-def word_rule(action, word):
-    """Rule row for a word that stands alone; decides only where no host rule does."""
-    return None, action, 0, rf"(?:^|[^A-Za-z0-9]){word}(?:[^A-Za-z0-9]|$)", [word]
+def word_rule(action, word, host_only=False):
+    """Rule row for a lower-case word that stands alone, in any case; decides only where no host rule does."""
+    before = r"^(?:[^/]*[^A-Za-z0-9/])?" if host_only else r"(?:^|[^A-Za-z0-9])"
+    return None, action, 0, rf"(?i){before}{word}(?:[^A-Za-z0-9]|$)", [word]
 
 
 def url_parts(url):
@@ -66,7 +95,9 @@ def judge_urls(pages, rules, id_col="page_id", url_col="url"):
     host, path = url_parts(F.col(f"`{url_col}`"))
     asked = pages.select(F.col(f"`{id_col}`").alias("page_id"), host.alias("host"), path.alias("path"))
     sites = stored(asked.select("host", "path").distinct(), "sites")
-    token = F.explode(F.array_distinct(F.split(F.concat("host", "path"), "[^A-Za-z0-9]+")))
+    # Host rules keep the case of the path, words don't.
+    spellings = F.concat("host", "path", F.lit(" "), F.translate("path", _UPPER, _LOWER))
+    token = F.explode(F.array_distinct(F.split(spellings, "[^A-Za-z0-9]+")))
     tokens = sites.select("host", "path", token.alias("token"))
 
     listed = spark.createDataFrame(rules, _RULES)
@@ -87,7 +118,12 @@ def judge_urls(pages, rules, id_col="page_id", url_col="url"):
     )
 
 
+def standing_rules():
+    """Rule rows of the host rules and of all blocked words."""
+    words = [word_rule("block", w) for w in BLOCKED_WORDS] + [word_rule("block", w, host_only=True) for w in BLOCKED_HOST_WORDS]
+    return [host_rule(*r) for r in HOST_RULES] + words
+
+
 def page_verdicts(spark, tables_dir):
     """Verdict on the url of every page by the standing rules."""
-    rules = [host_rule(*r) for r in HOST_RULES] + [word_rule("block", w) for w in BLOCKED_WORDS]
-    return judge_urls(read_corpus_table(spark, tables_dir, "pages"), rules)
+    return judge_urls(read_corpus_table(spark, tables_dir, "pages"), standing_rules())

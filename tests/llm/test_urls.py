@@ -2,7 +2,7 @@
 
 import re
 
-from studyhub.llm.urls import BLOCKED_WORDS, HOST_RULES, host_rule, judge_urls, page_verdicts, word_rule
+from studyhub.llm.urls import BLOCKED_HOST_WORDS, BLOCKED_WORDS, HOST_RULES, judge_urls, page_verdicts, standing_rules
 
 
 def plain_verdict(url):
@@ -19,8 +19,8 @@ def plain_verdict(url):
             best = max(best or (0, "", ""), (len(rule), rule, action))
     if best:
         return host, path, best[1], best[2]
-    spoken = set(re.split("[^A-Za-z0-9]+", host + path))
-    return host, path, None, "block" if spoken & set(BLOCKED_WORDS) else "allow"
+    named, spoken = (set(re.split("[^a-z0-9]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))) for t in (host, host + path))
+    return host, path, None, "block" if spoken & set(BLOCKED_WORDS) or named & set(BLOCKED_HOST_WORDS) else "allow"
 
 
 URLS = [
@@ -34,12 +34,26 @@ URLS = [
 def test_each_url_gets_the_longest_fitting_rule(spark):
     rows = [(i, u, "x") for i, u in enumerate(URLS)] + [(1, URLS[6], "x")] * 2
     pages = spark.createDataFrame(rows, "page_id long, url string, host string")
-    rules = [host_rule(*r) for r in HOST_RULES] + [word_rule("block", w) for w in BLOCKED_WORDS]
+    rules = standing_rules()
     got = sorted(map(tuple, judge_urls(pages, rules).collect()), key=str)
     assert got == sorted([(i, *plain_verdict(u)) for i, u, _ in rows], key=str)
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_unwanted_sites_are_blocked_in_any_case_and_others_are_not(spark):
+    block = [
+        "http://free-bets.example.com/1", "http://example.com/Casino/", "http://example.com/a/PORN/x", "http://poker.example.com", "http://best-slots.example.com/",
+        "http://example.com/online-gambling", "http://example.com/escorts", "http://example.com/Buy-Cialis", "http://example.com/keygen.html", "http://x.example.com/casinos?a",
+    ]
+    allow = [
+        "http://example.com/a-safe-bet", "http://example.com/time-slots/bets", "http://essex.example.com/", "http://example.com/DE/1", "http://example.com/alphabet",
+        "http://example.com/sex-education", "http://example.com/?q=casino", "http://example.com/spammy",
+    ]
+    pages = spark.createDataFrame([(u, u) for u in block + allow], "page_id string, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, standing_rules()).collect()}
+    assert got == dict.fromkeys(block, "block") | dict.fromkeys(allow, "allow")
+
+
 def test_all_pages_of_a_corpus(spark, corpus_dir):
     pages = spark.read.parquet(f"{corpus_dir}/pages.parquet").collect()
     got = sorted(map(tuple, page_verdicts(spark, corpus_dir).collect()), key=str)
