@@ -31,15 +31,31 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE_PATTERNS = {
-    "spelled_email": _LOCAL + r"\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:\x20?(?:[\[(]dot[\])]|\.)\x20?[A-Za-z0-9-]++)++",
-    "local_phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "spelled_email": _LOCAL + r"\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:(?:\x20?[\[(]dot[\])]\x20?|\x20\.\x20|\.)[A-Za-z0-9-]++)++",
+    "local_phone": r"(?<![0-9+.-])(?<!\+[0-9]{1,3}[\x20.-]?\(?)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "identity_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-_CUES = r"(?i)\b(?:tel|phone|call|mobile|fax|mail|contact|write|reach|ssn|social|identity|number of|born|name)\b"
-_LOOKALIKE_CUES = r"(?i)\b(?:version|order|part|item|build|isbn|serial|section|page|ref|code|release|model)\b"
+_CUE_WORDS = (
+    r"\b(?:tel|phone|telephone|cell|call|mobile|fax|mail|e-?mail|contact|write|reach|ssn|social|identity|number of|born|name"
+    r"|telefon|telefonnummer|rufnummer|handy|mobil|anrufen|kontakt|schreib(?:en|t)?|geboren|ausweis|sozialversicherung(?:snummer)?"
+    r"|t[ée]l[ée]phone|portable|appel(?:er|ez)|courriel|joindre|[ée]cri(?:re|vez)|n[ée]e?|s[ée]curit[ée] sociale"
+    r"|tel[ée]fono|m[óo]vil|celular|llam(?:ar|e|a)|correo|contacto|escrib(?:ir|a|e)|nacid[oa]|seguridad social)\b"
+)
+_CUES = rf"(?iU){_CUE_WORDS}"
+# A lookalike's word counts unless a personal one stands nearer to the span.
+_LOOKALIKE_CUES = (
+    r"(?isU)\b(?:version|order|part|item|build|isbn|serial|section|page|ref|code|release|model|invoice|ticket|sku|tracking"
+    r"|bestellung|bestellnummer|artikel|artikelnummer|rechnung|seite|teil|commande|facture|pi[èe]ce|article|pedido|factura|pieza|p[áa]gina|art[íi]culo)\b"
+    rf"(?!.*{_CUE_WORDS})"
+)
+# Mail addresses that end in letters, area codes and exchanges that are dialled, and identity numbers that are given out.
+_WELL_FORMED = (
+    r"[\[(]at[\])].*[.\x20\])][A-Za-z]{2,}$|^\(?[2-9][0-9]{2}\)?[\x20.-][2-9][0-9]{2}[\x20.-][0-9]{4}$"
+    r"|^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$"
+)
 CONTEXT = 24
-FEATURES = ["cue", "lookalike_cue", "digits", "distinct_digits", "letters", "dots", "brackets", "leading_zero", "glued", *LOOSE_PATTERNS]
+FEATURES = ["cue", "lookalike_cue", "digits", "distinct_digits", "letters", "dots", "brackets", "leading_zero", "glued", "well_formed", *LOOSE_PATTERNS]
 _ROW = "struct<place:int,start:int,end:int,kind:string>"
 
 
@@ -72,7 +88,7 @@ def _features(kind, hit, before, after):
     values = [
         before.rlike(_CUES), before.rlike(_LOOKALIKE_CUES), F.length(digits), F.size(F.array_distinct(F.split(digits, ""))),
         F.length(F.regexp_replace(hit, "[^A-Za-z]", "")), F.length(F.regexp_replace(hit, "[^.]", "")), hit.rlike(r"[\[(]"),
-        digits.startswith("0"), before.rlike(r"[A-Za-z0-9#/_-]$") | after.rlike(r"^[A-Za-z0-9/_-]"),
+        digits.startswith("0"), before.rlike(r"[A-Za-z0-9#/_-]$") | after.rlike(r"^[A-Za-z0-9/_-]"), hit.rlike(_WELL_FORMED),
         *(F.lit(kind == k) for k in LOOSE_PATTERNS),
     ]
     return [F.coalesce(v.cast("double"), F.lit(0.0)) for v in values]
@@ -109,23 +125,41 @@ def _tree_column(tree, features):
 
 
 def _made_up_examples(spark, rows):
-    """Invented spans of every loose kind with the text around them; `label` 1 is personal, 0 a lookalike."""
+    """Invented spans of every loose kind with the text around them; `label` 1 is personal, 0 a lookalike.
+
+    No single sign tells them apart. Half of the personal spans have no word
+    that announces them and are known by their format; the others may have any
+    format. Lookalikes follow a word of their own, also close to a personal
+    one, or are glued to other signs, or have no such word and a wrong format.
+    """
     pick = lambda salt, options: F.element_at(F.array(*map(F.lit, options)), (F.pmod(F.xxhash64("id", F.lit(salt)), len(options)) + 1).cast("int"))
     number = lambda salt, digits: F.lpad(F.pmod(F.xxhash64("id", F.lit(salt)), 10**digits).cast("string"), digits, "0")
     personal = F.col("label") == 1
+    announced = F.pmod(F.xxhash64("id", F.lit("announced")), 2) == 0
+    first = lambda salt, right, wrong: F.when(announced, number(salt, 1)).when(personal, pick(salt, right)).otherwise(pick(salt, wrong))
     gap = pick("gap", ["-", " ", "."])
-    phone = F.concat(pick("open", ["(", ""]), number("a", 3), gap, number("b", 3), gap, number("c", 4))
-    phone = F.when(phone.startswith("("), F.concat(F.substring(phone, 1, 4), F.lit(") "), F.substring(phone, 6, 20))).otherwise(phone)
-    mail = F.concat(pick("name", ["ann", "j.doe", "info7", "mei_lin"]), pick("at", [" [at] ", "(at)"]), pick("host", ["example", "mail-5"]), pick("dot", [" [dot] ", "(dot)", "."]), pick("top", ["com", "org"]))
+    area = F.concat(first("a", "23456789", "01"), number("a2", 2))
+    area = F.when(pick("open", ["(", ""]) == "(", F.concat(F.lit("("), area, F.lit(")"))).otherwise(area)
+    phone = F.concat(area, gap, pick("b", "23456789"), number("b2", 2), gap, number("c", 4))
+    identity = F.concat(first("d", "1234578", "9"), number("d2", 2), F.lit("-"), pick("e", "123456789"), number("e2", 1), F.lit("-"), pick("f", "123456789"), number("f2", 3))
+    mail = F.concat(pick("name", ["ann", "j.doe", "info7", "mei_lin"]), pick("at", [" [at] ", "(at)"]), pick("host", ["example", "mail-5"]), pick("dot", [" [dot] ", "(dot)", "."]), pick("top", ["com", "org", "de"]))
     odd_mail = F.concat(pick("word", ["meet", "array", "x"]), F.lit("(at)"), number("n", 1), F.lit("."), number("m", 1))
     kind = pick("kind", list(LOOSE_PATTERNS))
     hit = (
-        F.when(kind == "spelled_email", F.when(personal, mail).otherwise(odd_mail))
+        F.when(kind == "spelled_email", F.when(personal | (announced & (number("real", 1) < "5")), mail).otherwise(odd_mail))
         .when(kind == "local_phone", phone)
-        .otherwise(F.concat_ws("-", number("d", 3), number("e", 2), number("f", 4)))
+        .otherwise(identity)
     )
-    cue = F.when(personal, pick("cue", ["call me: ", "tel. ", "phone ", "SSN ", "contact ", "my social number is ", "mail to ", "reach us at "])).otherwise(
-        pick("other", ["version ", "order no. ", "part ", "item ", "serial ", "build/", "see section ", "the and of ", "ref#", "x"])
+    neutral = pick("neutral", ["", "the and of ", "| ", "; ", "und dann ", "et puis ", "y luego ", "(", "12, "])
+    cue = (
+        F.when(~announced, neutral)
+        .when(personal, pick("cue", [
+            "call me: ", "tel. ", "phone ", "SSN ", "contact ", "my social number is ", "mail to ", "reach us at ", "Telefon ", "Kontakt: ", "geboren, Ausweis ",
+            "téléphone : ", "courriel ", "teléfono ", "correo: ", "see page 4 or call ", "order by phone: ",
+        ]))
+        .otherwise(pick("other", [
+            "version ", "order no. ", "part ", "item ", "serial ", "see section ", "call about order ", "name of part ", "Artikel ", "commande ", "pedido ", "ref#", "build/", "x_", "/",
+        ]))
     )
     made = spark.range(rows).withColumn("label", F.pmod(F.xxhash64("id", F.lit("label")), 2).cast("double"))
     made = made.select("id", "label", kind.alias("kind"), hit.alias("hit"), cue.alias("before"), pick("after", [" ", ".", ", ok", ""]).alias("after"))

@@ -61,6 +61,27 @@ def test_context_decides_about_loose_formats(spark, model):
     assert got == {0: ["local_phone"], 1: [], 2: ["spelled_email"], 3: ["identity_number"], 4: [], 5: []}
 
 
+def test_spans_without_an_english_cue_are_found(spark, model):
+    want = {
+        "ann [at] example [dot] com": ["spelled_email:0:26"],
+        "ann [at] example [dot] com. Thanks": ["spelled_email:0:26"],
+        "| Lee | 123-45-6789 | 12 |": ["identity_number:8:19"],
+        "743-555-3824": ["local_phone:0:12"],
+        "and +1 (743) 555-3824": ["phone:4:21"],
+        "Sie erreichen uns unter Telefon 743-555-3824": ["local_phone:32:44"],
+        "Teléfono 043-555-3824": ["local_phone:9:21"],
+        "see page 4 or call 743-555-3824": ["local_phone:19:31"],
+        "call about order 743-555-3824": [],
+        "Artikel 123-45-6789": [],
+        "and 943-55-3824 or 043-555-3824": [],
+        "we met (at) noon. Then we left": [],
+        "x(at)3.5": [],
+    }
+    docs = spark.createDataFrame([(t, t) for t in want], "id string, text string")
+    rows = docs.select("id", personal_spans(docs["text"], model).alias("s")).collect()
+    assert {r.id: [f"{s.kind}:{s.start}:{s.end}" for s in r.s] for r in rows} == want
+
+
 def test_masking_keeps_everything_else(spark):
     rows = [(1, "é ann@example.com, 1.2.3.4!", 99, "k"), (2, None, None, "k"), (3, "clean", 5, None), (3, "clean", 5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")
