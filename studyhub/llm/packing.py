@@ -207,21 +207,26 @@ class ShardIndex:
             owners.append(np.full(len(term), i, np.int32))
             weights.append(idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * len(ids) / mean_tokens)))
         self.n = len(docs)
+        self.sizes = np.array([len(ids) for ids in docs])
         self.doc_terms = [t[np.argsort(-w, kind="stable")[:QUERY_TERMS]] for t, w in zip(terms, weights)]
         terms = np.concatenate(terms)
         order = np.argsort(terms, kind="stable")
         self.owners, self.weights = np.concatenate(owners)[order], np.concatenate(weights)[order]
         self.first = np.searchsorted(terms[order], np.arange(len(idf) + 1))
 
-    def neighbours(self, seed, unused):
-        """Unused documents that share weighty terms with the seed, best first."""
+    def neighbours(self, seed, unused, room=SEQUENCE_TOKENS):
+        """Unused documents that share weighty terms with the seed, best first; as many as fill `room` tokens, if there are."""
         score = np.zeros(self.n)
         for term in self.doc_terms[seed]:
             at = slice(self.first[term], self.first[term + 1])
             score[self.owners[at]] += self.weights[at]
         found = np.flatnonzero((score > 0) & unused)
-        if len(found) > 64:  # more than a sequence takes; the next seed asks again
-            found = found[np.argpartition(-score[found], 64)[:64]]
+        most = 64
+        while len(found) > most:
+            best = found[np.argpartition(-score[found], most)[:most]]
+            if self.sizes[best].sum() >= room:
+                found = best
+            most *= 2
         return found[np.lexsort((found, -score[found]))]
 
 
@@ -248,7 +253,7 @@ def _reading_order(docs, idf, mean_tokens, room, size):
         if room <= 0 or chosen == seed:
             # The document that crosses the end is the next sequence's seed.
             room = room if room > 0 else size - (-room % size)
-            seed, waiting = chosen, iter(index.neighbours(chosen, unused).tolist())
+            seed, waiting = chosen, iter(index.neighbours(chosen, unused, room).tolist())
 
 
 def _pack(idf, mean_tokens, size, shard_tokens):

@@ -71,3 +71,13 @@ def test_corpus_checksums(spark, corpus_dir):
     for p in pieces:
         ids = np.array([*plain.encode(texts[p.doc_id], add_special_tokens=False).ids, 2], "<u4")
         assert p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes()) and p.doc_tokens == len(ids)
+
+
+def test_short_neighbours_fill_the_whole_sequence():
+    import numpy as np
+
+    from studyhub.llm.packing import _reading_order
+
+    docs = [np.array([3 + i % 2, 5 + i % 2, 2], "<u4") for i in range(600)]
+    order = list(_reading_order(docs, np.array([0, 0, 0, 1, 1, 1, 1, 0.0]), 3, 600, 600))
+    assert all(i % 2 == 0 for i in order[:200]) and sorted(order) == list(range(600))
