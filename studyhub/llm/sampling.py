@@ -20,3 +20,25 @@ def bounded_sample(rows, id_col, class_col, per_class, total):
         "rank", F.row_number().over(Window.partitionBy(class_col).orderBy("place", id_col))
     )
     return ranked.where(F.col("rank") <= per_class).orderBy("place", id_col).limit(total).select(id_col, class_col)
+
+
+def sampled_texts(docs, labels, per_class, characters, id_col="doc_id", text_col="text"):
+    """Whole texts of labelled ids, about `per_class` of each class and at most about `characters` long in all per class.
+
+    `labels` holds an id and a class, in this order. Ids are chosen by a hash
+    below a threshold that follows from the class's size, so no class is ever
+    gathered in one task and a retried task sees the same texts. Returns
+    `class`, `text` and `weight`, the number of labelled ids that a chosen one
+    stands for. Ids that several rows share count once, with their smallest
+    text; null ids, classes and texts are left out.
+    """
+    id_name, class_name = (F.col(f"`{c}`") for c in labels.columns)
+    known = labels.select(id_name.alias("id"), class_name.alias("class")).dropna().distinct()
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).dropna()
+    sizes = texts.select("id", F.length("text").alias("size")).groupBy("id").agg(F.max("size").alias("size"))
+    totals = known.join(sizes, "id").groupBy("class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    share = F.least(F.lit(1.0), per_class / F.col("n"), characters / F.greatest("size", F.lit(1)))
+    place = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    chosen = known.join(totals.select("class", share.alias("share")), "class").where(place < F.col("share"))
+    picked = texts.join(chosen, "id").groupBy("id", "class", "share").agg(F.min("text").alias("text"))
+    return picked.select("class", "text", (1 / F.col("share")).alias("weight"))
