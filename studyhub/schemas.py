@@ -68,11 +68,10 @@ TABLES = {
 }
 
 # A landed page: the study documents stay JSON text, so unknown fields survive.
-# `_corrupt` receives the body when it is not a JSON object of this shape.
-PAGE_ENVELOPE = "studies array<string>, nextPageToken string, _corrupt string"
+# It is read as a list of a page and a mark, see sources/landing.py.
+PAGE_ENVELOPES = "array<struct<studies: array<string>, nextPageToken: string, mark: string>>"
 PAGE_PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",

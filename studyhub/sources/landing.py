@@ -12,51 +12,40 @@ from pyspark.sql import functions as F
 
 from studyhub import schemas
 
-_OBJECT_START = r"^[ \t\r\n]*\{"
-# A string right behind "studies": [ or behind another array element, as no object key can be.
-_STRING_ELEMENT = r'(?:"studies"\s*+:\s*+\[|[^"\s:\[{,]\s*+,)\s*+"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+[,\]]'
-
-
-def _is_one_value(text):
-    """Whether a text is exactly one JSON value.
-
-    The JSON reader stops after the first value. Text behind it breaks at least
-    one of two wrappings: what closes an array early is wrong in an object, and
-    the other way round.
-    """
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce((in_array == 1) & (F.size(in_object) == 1), F.lit(False))
-
-
 def _with_string_quotes(studies, body):
     """Array elements as JSON texts; elements that are strings get back the quotes that the parse took off."""
     kinds = F.transform(F.expr("try_variant_get(try_parse_json(body), '$.studies', 'array<variant>')"), F.schema_of_variant)
-    quoted = F.zip_with(studies, kinds, lambda text, kind: F.when(kind == "STRING", F.to_json(F.array(text)).substr(F.lit(2), F.length(F.to_json(F.array(text))) - 2)).otherwise(text))
-    return F.when(body.rlike(_STRING_ELEMENT), F.coalesce(quoted, studies)).otherwise(studies)
+    as_list = lambda text: F.to_json(F.array(text))
+    quoted = F.zip_with(
+        studies, kinds, lambda text, kind: F.when(kind == "STRING", as_list(text).substr(F.lit(2), F.length(as_list(text)) - 2)).otherwise(text)
+    )
+    # Objects are told from strings by their first character, unless the page has a string that starts with a brace.
+    unclear = F.exists(studies, lambda text: ~text.startswith("{")) | body.contains('"{') | body.contains('"\\u007')
+    return F.when(unclear, F.coalesce(quoted, studies)).otherwise(studies)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds `parseable`, `studies` (array of JSON texts or null), `next_page_token` and `has_token` to landed pages.
 
-    A body is parseable when it is a JSON object. The envelope parse flags bad
-    text in `_corrupt`; a `studies` value of the wrong type also lands there,
-    so whether the body is one whole object is judged apart from it.
+    A body is parseable when it is one JSON object by the strict rules, with
+    nothing behind it. The JSON reader stops after the first value, so the body
+    is read as the first of two array elements: the second, which holds the
+    body's hash, is only found in its place when the body is exactly one value.
     """
-    env = F.from_json("body", schemas.PAGE_ENVELOPE, schemas.PAGE_PARSE_OPTIONS)
-    parsed = pages.withColumn("_env", env)
-    whole = F.col("body").rlike(_OBJECT_START) & _is_one_value(F.col("body"))
-    clean = F.col("_env").isNotNull() & F.col("_env._corrupt").isNull() & whole
-    rescued = F.col("_env._corrupt").isNotNull() & whole
-    token = F.col("_env.nextPageToken")
+    mark = F.xxhash64("body").cast("string")
+    listed = F.concat(F.lit("["), F.col("body"), F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    read = F.from_json(listed, schemas.PAGE_ENVELOPES, schemas.PAGE_PARSE_OPTIONS)
+    parsed = pages.withColumn("_read", read).withColumn("_page", F.get("_read", F.lit(0)))
+    whole = (F.size("_read") == 2) & F.col("_page").isNotNull() & (F.get("_read", F.lit(1))["mark"] == mark)
+    parsed = parsed.withColumn("parseable", F.coalesce(whole, F.lit(False)))
+    token = F.when(F.col("parseable"), F.col("_page.nextPageToken"))
     return (
-        parsed.withColumn("parseable", F.coalesce(clean | rescued, F.lit(False)))
-        .withColumn("studies", F.when(clean, _with_string_quotes(F.col("_env.studies"), F.col("body"))))
+        parsed.withColumn("studies", F.when(F.col("parseable"), _with_string_quotes(F.col("_page.studies"), F.col("body"))))
         .withColumn("next_page_token", token)
         .withColumn("has_token", F.coalesce(token.isNotNull() & (token != ""), F.lit(False)))
         .withColumn("n_studies", F.size("studies"))
         .withColumn("n_studies", F.when(F.col("n_studies") >= 0, F.col("n_studies")))
-        .drop("_env")
+        .drop("_read", "_page")
     )
 
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from studyhub.operators import ingest as ops
-from studyhub.plans import ingest
+from studyhub.plans import ingest, refresh
 from studyhub.session import fresh_dir
 from studyhub.sources import landing
 from studyhub.sources.raw_store import RawStore, open_store
@@ -309,3 +309,31 @@ def test_documents_are_inserted_with_the_callers_key(spark, tmp_path):
     assert again.count() == docs.count() and again.where("inserted").count() == 0
     (stored,) = store.scan(spark).collect()
     assert (stored.nct_id, stored.source, json.loads(stored.raw_json)) == ("K1", "own", one)
+
+
+# Bodies made up for the test, each a page but for the fault it is named after; None marks good ones.
+ODD_BODIES = {
+    None: ['{"studies": [%s], "k": 1, "k": 2}', ' \n{"studies": [%s]}\t', '{"studies": [%s], "x": "\\u007b\\n"}', '{"mark": "m", "studies": [%s]}'],
+    "single quotes": ["{'studies': [%s]}", "{\"studies\": [%s], 'k': 1}"],
+    "raw control characters": ['{"studies": [%s], "x": "a\nb"}', '{"studies": [%s], "x": "a\tb"}'],
+    "text behind the value": ['{"studies": [%s]} x', '{"studies": [%s]}]', '{"studies": [%s]}}', '{"studies": [%s]}, "x": 1', '{"studies": [%s]},{}'],
+    "trailing commas": ['{"studies": [%s,]}', '{"studies": [%s],}'],
+    "no JSON": ["{studies: [%s]}", '{"studies": [%s], "x": 01}', '{"studies": [%s], "x": NaN}', '{"studies": [%s]', '{"studies": [%s], "x": "\\q"}', "// %s"],
+}
+
+
+def test_only_strict_json_counts_as_a_page(spark):
+    """Every job that judges pages agrees with Python's JSON reader."""
+    cases = [(text % json.dumps(B.study(f"NCT{n}")), fault) for n, (fault, text) in enumerate((f, t) for f, ts in ODD_BODIES.items() for t in ts)]
+    assert all((B.parse_page(body) is None) == (fault is not None) for body, fault in cases)
+    pages = [B.page_row(n, n, 1, None, body=body) for n, (body, _) in enumerate(cases)]
+    bad = {n for n, (_, fault) in enumerate(cases) if fault}
+    folder = B.write_tables({
+        "ingest_runs": [B.run_row(n) for n in range(len(cases))], "landed_pages": pages, "page_retries": [], "raw_studies": [],
+    })
+    assert {r.page_id for r in ingest.quarantine_bad_pages(spark, folder).collect()} == bad
+    report = ingest.ingest_report(spark, folder).collect()
+    assert {r.run_id for r in report if r.errors} == bad and all(r.inserted == 1 - r.errors for r in report)
+    assert {r.run_id for r in ingest.ingest_errors_by_run(spark, folder).collect()} == bad
+    assert {r.run_id for r in refresh.run_progress(spark, folder).collect() if r.stop_reason == "unreadable_page"} == bad
+    assert {r.run_id for r in refresh.daily_ingest(spark, folder).collect()} == set(range(len(cases))) - bad
