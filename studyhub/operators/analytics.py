@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhub import schemas
-from studyhub.functions import full_date, month_diff, partial_date, round_half_away
+from studyhub.functions import first_element, full_date, month_diff, partial_date, round_half_away
+from studyhub.functions.codes import PHASE_ORDER
 from studyhub.operators.staging import parse_fields
 
 COMPLETED = "COMPLETED"
@@ -297,3 +298,19 @@ def study_duration(studies: DataFrame, partial_dates=False) -> DataFrame:
         "min_duration_months",
         "max_duration_months",
     ).orderBy(F.desc_nulls_last("avg_duration_months"), *_asc("study_type", "phase"))
+
+
+def treatment_landscape(latest: DataFrame) -> DataFrame:
+    """Per combination of condition and intervention that a document lists: studies, those recruiting, highest phase.
+
+    `latest` holds one document per study; names are exact text.
+    """
+    parsed = parse_fields(latest, ["overall_status", "phases", "conditions", "interventions"])
+    names = F.transform("interventions", lambda item: F.from_json(item, schemas.INTERVENTION_ELEMENT)["name"])
+    # In this order the names of the phases sort as the phases do.
+    phase = F.when(first_element(F.col("phases")).isin("EARLY_PHASE1", *PHASE_ORDER), first_element(F.col("phases")))
+    listed = parsed.select("overall_status", phase.alias("phase"), F.array_distinct("conditions").alias("c"), F.array_distinct(names).alias("i"))
+    pairs = listed.select("*", F.explode_outer("c").alias("condition_name")).select("*", F.explode_outer("i").alias("intervention_name"))
+    return pairs.where("condition_name is not null and intervention_name is not null").groupBy("condition_name", "intervention_name").agg(
+        F.count("*").alias("studies"), F.count_if(F.coalesce(F.col("overall_status") == "RECRUITING", F.lit(False))).alias("recruiting"), F.max("phase").alias("top_phase")
+    )

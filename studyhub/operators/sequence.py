@@ -33,3 +33,32 @@ def ordered_index(df: DataFrame, order_cols, name="seq") -> DataFrame:
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint"))
         .drop("_part", "_mid", "_offset", "_first")
     )
+
+
+def last_seen(df: DataFrame, order_cols, value, name) -> DataFrame:
+    """Adds `name`: the last non-null `value` at or before each row in the order of `order_cols`.
+
+    Works like `ordered_index`: rows are spread over range partitions, each
+    fills its own rows, and what its first rows lack comes from one carried
+    value per partition. A key with any number of rows is thus shared among
+    tasks.
+    """
+    work_root(df.sparkSession)
+    tagged = (
+        df.withColumn("_value", value)
+        .orderBy(*order_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    last = tagged.where("_value is not null").groupBy("_part").agg(F.max_by("_value", "_mid").alias("_last"))
+    parts = tagged.select("_part").distinct().join(last, "_part", "left")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("_part", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    within = Window.partitionBy("_part").orderBy("_mid")
+    filled = tagged.withColumn(name, F.last("_value", ignorenulls=True).over(within))
+    return (
+        filled.join(F.broadcast(carried), "_part")
+        .withColumn(name, F.coalesce(name, "_carried"))
+        .drop("_value", "_part", "_mid", "_carried")
+    )
