@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from studyhub.llm.common import read_corpus_table, stored
-from studyhub.llm.sampling import bounded_sample, in_split
+from studyhub.llm.common import read_corpus_table
+from studyhub.llm.sampling import in_split, sampled_texts
 
 FEATURES = 1 << 16
 UNDETERMINED = "und"
@@ -96,19 +96,16 @@ class LanguageModel:
         return self.langs[order[0]], score, second, second is not None and score < ambiguous_below
 
 
-def learn_languages(docs, id_col="doc_id", text_col="text", lang_col="lang", per_language=400, max_documents=20_000):
+def learn_languages(docs, id_col="doc_id", text_col="text", lang_col="lang", per_language=400, max_documents=20_000, characters=200_000_000):
     """Fit a model on a bounded sample of labelled whole texts.
 
-    At most `per_language` documents of each language and `max_documents` in
-    all are used; rows with a null language or text are left out. Without any
-    labelled row every text is later undetermined.
+    About `per_language` documents of each language are used, `max_documents`
+    in all at most, and no more than about `characters` characters; rows with a
+    null language, text or id are left out. Without any labelled row every text
+    is later undetermined.
     """
-    doc_id, text, lang = (F.col(f"`{c}`") for c in (id_col, text_col, lang_col))
-    known = docs.where(lang.isNotNull() & text.isNotNull() & doc_id.isNotNull())
-    chosen = bounded_sample(known.select(doc_id.alias("id"), lang.alias("lang")), "id", "lang", per_language, max_documents)
-    # The sample's ids are few by its two limits, so they go to every task.
-    texts = known.select(doc_id.alias("id"), text.alias("text"))
-    sample = stored(texts.join(F.broadcast(chosen.distinct()), "id").select("lang", "text"), "language-sample")
+    labels = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"))
+    sample = sampled_texts(docs, labels, max_documents, characters, per_language, id_col, text_col).select(F.col("class").alias("lang"), "text")
 
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         counts = np.zeros(FEATURES, np.int64)
@@ -176,12 +173,16 @@ def keep_identified(docs):
     """Drop documents without an identifiable language; keeps all columns of the rest.
 
     The model is learned from the documents' own `lang` values. A text goes if
-    it is null, has no letters or fits no single language.
+    it is null, has no letters or fits no single language. Where no document
+    names its language there is nothing to learn from, and only texts that are
+    null or have no letters go.
     """
-    model = learn_languages(docs)
-    found = docs.withColumn("language_found", language_column(model, F.col("text")))
-    sure = (F.col("language_found.lang") != UNDETERMINED) & ~F.col("language_found.ambiguous")
-    return found.where(sure).select(*(F.col(f"`{c}`") for c in docs.columns))
+    model = learn_languages(docs) if "lang" in docs.columns else None
+    if model is None or not model.langs:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    found = docs.select(F.struct("*").alias("row"), language_column(model, F.col("text")).alias("found"))
+    sure = (F.col("found.lang") != UNDETERMINED) & ~F.col("found.ambiguous")
+    return found.where(sure).select("row.*")
 
 
 def document_languages(spark, tables_dir):

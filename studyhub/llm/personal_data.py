@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from studyhub.llm.common import read_corpus_table
-from studyhub.llm.spans import joined_spans, match_spans
+from studyhub.llm.spans import joined_spans, match_spans, replaced
 
 # Matches start where a run starts, or right behind the match before.
 _LOCAL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++"
@@ -196,38 +196,34 @@ def personal_spans(text, model):
     for place, (kind, pattern) in enumerate(LOOSE_PATTERNS.items(), len(BASE_PATTERNS)):
 
         def is_personal(s):
-            first = F.greatest(s["start"] - CONTEXT, F.lit(0))
-            features = _features(kind, s["hit"], text.substr(first + 1, s["start"] - first), text.substr(s["end"] + 1, F.lit(1)))
+            features = _features(kind, s["hit"], s["before"], s["after"])
             scored = F.transform(F.array(F.array(*features)), model.score)
             return F.get(scored, 0) > model.thresholds[kind]
 
-        found.append(F.transform(F.filter(match_spans(text, pattern), is_personal), row(place, kind)))
+        found.append(F.transform(F.filter(match_spans(text, pattern, CONTEXT), is_personal), row(place, kind)))
     return F.array_sort(F.concat(*found))
 
 
 def masked(text, spans):
     """The text with each span replaced by its kind in brackets; of overlapping spans the first names them all."""
+    label = lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("label")
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def replace(done, s):
-        between = text.substr(done["upto"] + 1, s["start"] - done["upto"])
-        label = F.concat(done["out"], between, F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        fresh = s["start"] >= done["upto"]
-        return F.struct(F.when(fresh, label).otherwise(done["out"]).alias("out"), F.greatest(done["upto"], s["end"]).alias("upto"))
-
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("upto"))
-    rest = lambda done: F.concat(done["out"], text.substr(done["upto"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_start, begin, replace, rest)).otherwise(text)
+    return replaced(text, F.transform(by_start, lambda s: F.struct(s["start"], s["end"], label(s))))
 
 
 def mask_personal_data(docs):
-    """Documents with personal data masked in `text`, and `n_chars` set to the new length where it is a column."""
+    """Documents with personal data masked in `text`, and `n_chars` set to the new length where it is a column.
+
+    Null texts stay null, repeated rows stay, and all other columns are kept whatever their names.
+    """
     model = learn_span_model(docs.sparkSession)
-    found = docs.withColumn("personal_spans_found", personal_spans(F.col("text"), model))
-    clean = found.withColumn("text", masked(F.col("text"), F.col("personal_spans_found")))
+    row = F.struct("*").alias("row")
+    found = docs.select(row, personal_spans(F.col("text"), model).alias("spans"))
+    clean = found.select("row", masked(F.col("row.text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*(F.col(f"`{c}`") for c in docs.columns))
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark, tables_dir):

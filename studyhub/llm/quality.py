@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from studyhub.llm.common import read_corpus_table
-from studyhub.llm.sampling import bounded_sample, in_split
+from studyhub.llm.sampling import in_split, sampled_texts
 
 FEATURES = 1 << 20
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
@@ -79,24 +79,22 @@ def quality_score(weights, text):
     return sigmoid(weights[features].sum(dtype=np.float64) / np.sqrt(max(1, len(features))) + weights[FEATURES])
 
 
-def learn_quality(docs, labels, max_documents=12_000, passes=2):
+def learn_quality(docs, labels, max_documents=12_000, characters=100_000_000, passes=2):
     """Weights fitted on a bounded sample of labelled whole texts.
 
     `labels` has `doc_id` and `quality` (1 good, 0 bad; null rows are left
-    out). At most `max_documents` texts are used, chosen by a hash of the id,
-    and visited in that order in `passes` passes. Without labels all weights
+    out). About `max_documents` texts and `characters` characters are used at
+    most, chosen by a hash of the id, and visited in one fixed order in
+    `passes` passes. Without labels all weights
     are zero, and every score is 0.5.
     """
-    known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    chosen = bounded_sample(known.distinct(), "doc_id", "quality", max_documents, max_documents)
-    # The sample's ids are few by its limit, so they go to every task.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64(F.col("doc_id").cast("string"), F.lit("order")), "doc_id", "quality")
+    sample = sampled_texts(docs, labels.select("doc_id", "quality"), max_documents, characters)
+    ordered = sample.select("text", "class").repartition(1).sortWithinPartitions(F.xxhash64("text"), "class")
 
     def train(batches):
         seen, model = [], FtrlRegression()
         for batch in batches:
-            for text, label in zip(batch["text"], batch["quality"].to_pylist()):
+            for text, label in zip(batch["text"], batch["class"].to_pylist()):
                 features = word_features(text.as_py())
                 model.update(features, label)
                 seen.append((features.astype(np.int32), label))

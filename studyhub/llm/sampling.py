@@ -1,44 +1,44 @@
 """Bounded training samples and fixed held-out splits."""
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from studyhub.llm.common import stored
+
 
 def in_split(id_col, parts, part):
     """True for ids whose CRC-32 (of the id written as text) leaves remainder `part`; null ids give false."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def bounded_sample(rows, id_col, class_col, per_class, total):
-    """At most `per_class` ids of each class and `total` in all, chosen by a hash of the id.
+def sampled_texts(docs, labels, total, characters, per_class=None, id_col="doc_id", text_col="text"):
+    """Whole texts of about `total` labelled ids at most, with about `characters` characters at most.
 
-    `rows` holds only ids and classes. The same ids give the same sample in any
-    order, so a retried task trains on the same rows.
-    """
-    order = F.xxhash64(F.col(id_col).cast("string"), F.lit("sample"))
-    ranked = rows.withColumn("place", order).withColumn(
-        "rank", F.row_number().over(Window.partitionBy(class_col).orderBy("place", id_col))
-    )
-    return ranked.where(F.col("rank") <= per_class).orderBy("place", id_col).limit(total).select(id_col, class_col)
-
-
-def sampled_texts(docs, labels, per_class, characters, id_col="doc_id", text_col="text"):
-    """Whole texts of labelled ids, about `per_class` of each class and at most about `characters` long in all per class.
-
-    `labels` holds an id and a class, in this order. Ids are chosen by a hash
-    below a threshold that follows from the class's size, so no class is ever
-    gathered in one task and a retried task sees the same texts. Returns
-    `class`, `text` and `weight`, the number of labelled ids that a chosen one
-    stands for. Ids that several rows share count once, with their smallest
-    text; null ids, classes and texts are left out.
+    `labels` holds an id and a class, in this order. With `per_class`, each
+    class gives about that many at most, and the same share of the characters;
+    else all classes are sampled alike. An id is chosen when its hash lies
+    below a threshold that follows from the number of ids, so no class is ever
+    gathered in one task and a retried task sees the same texts.
+
+    Returns `class`, `text` and `weight`, the number of labelled ids that a
+    chosen one stands for. Ids that several rows share count once, with their
+    smallest text; null ids, classes and texts are left out.
     """
     id_name, class_name = (F.col(f"`{c}`") for c in labels.columns)
-    known = labels.select(id_name.alias("id"), class_name.alias("class")).dropna().distinct()
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).dropna()
-    sizes = texts.select("id", F.length("text").alias("size")).groupBy("id").agg(F.max("size").alias("size"))
-    totals = known.join(sizes, "id").groupBy("class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    share = F.least(F.lit(1.0), per_class / F.col("n"), characters / F.greatest("size", F.lit(1)))
+    known = labels.select(id_name.alias("id"), class_name.alias("class")).dropna()
     place = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.join(totals.select("class", share.alias("share")), "class").where(place < F.col("share"))
-    picked = texts.join(chosen, "id").groupBy("id", "class", "share").agg(F.min("text").alias("text"))
-    return picked.select("class", "text", (1 / F.col("share")).alias("weight"))
+    sizes = stored(known.groupBy("class").agg(F.approx_count_distinct("id").alias("n")), "class-sizes")
+    classes, ids = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    wanted = min(per_class, total / max(1, classes)) / F.col("n") if per_class else F.lit(total / max(1, ids))
+    shares = sizes.select("class", F.least(F.lit(1.0), wanted).alias("share"))
+    # Few by the two limits, so they go to every task.
+    chosen = known.join(shares, "class").where(place < F.col("share")).distinct()
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).dropna()
+    picked = texts.join(F.broadcast(chosen), "id").groupBy("id", "class", "share").agg(F.min("text").alias("text"))
+    sample = stored(picked, "sampled-texts")
+
+    group = ["class"] if per_class else []
+    limit = characters / max(1, classes) if per_class else characters
+    lengths = sample.groupBy(*group).agg(F.least(F.lit(1.0), limit / F.greatest(F.sum(F.length("text")), F.lit(1))).alias("fits"))
+    fitting = sample.join(lengths, group) if group else sample.withColumn("fits", F.lit(lengths.first()[0]))
+    share = F.col("share") * F.coalesce("fits", F.lit(1.0))
+    return fitting.where(place < share).select("class", "text", (1 / share).alias("weight"))

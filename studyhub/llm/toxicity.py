@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from studyhub.llm.common import read_corpus_table, stored
+from studyhub.llm.common import read_corpus_table
 from studyhub.llm.sampling import in_split, sampled_texts
 
 FEATURES = 1 << 20
@@ -83,12 +83,12 @@ def _log_count_ratios(sample, sizes, share, evidence, least_ratio):
     return rows["gram"].to_numpy(), rows["ratio"].to_numpy()
 
 
-def learn_toxicity(docs, labels, per_class=8_000, characters=40_000_000, passes=6, share=0.01, evidence=20.0, least_ratio=2.0):
+def learn_toxicity(docs, labels, per_class=8_000, characters=80_000_000, passes=6, share=0.01, evidence=20.0, least_ratio=2.0):
     """Fit a model on a bounded sample of labelled whole texts.
 
     `labels` has `doc_id` and `toxic` (1 or 0; rows with a null or another
     value are left out). About `per_class` texts of each class are used, and
-    about `characters` characters of each at most; they weigh as much as all
+    about `characters` characters in all at most; they weigh as much as all
     labelled ones of their class.
 
     `share` is added to the share of texts with an n-gram in both classes
@@ -98,7 +98,8 @@ def learn_toxicity(docs, labels, per_class=8_000, characters=40_000_000, passes=
     reach `evidence`. Without labels of both classes no n-gram is known: every
     text scores about 1 if all labels are toxic, else about 0.
     """
-    sample = stored(sampled_texts(docs, labels.select("doc_id", "toxic").where("toxic in (0, 1)"), per_class, characters), "toxicity-sample")
+    known = labels.select("doc_id", "toxic").where("toxic in (0, 1)")
+    sample = sampled_texts(docs, known, 2 * per_class, characters, per_class)
     classes = {r["class"]: r for r in sample.groupBy("class").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()}
     if len(classes) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 35.0 if 1 in classes else -35.0)

@@ -31,12 +31,19 @@ def test_language_of_odd_rows(spark):
     model = learn_languages(docs)
     got = {r.doc_id: r.f.lang for r in docs.select("doc_id", language_column(model, F.col("text")).alias("f")).collect()}
     assert (got[0], got[6], got[20], got[21], got[22], got[23], got[None]) == ("en", "de", "und", "und", "und", "en", "de")
-    kept = keep_identified(docs.drop("language_found"))
+    kept = keep_identified(docs.withColumns({"row": F.lit("r"), "found": F.lit("f")}))
+    assert kept.columns == [*docs.columns, "row", "found"] and {(r.row, r.found, r.language_found) for r in kept.collect()} == {("r", "f", "x")}
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == [-1, *range(12), 23, 23]
     unlabelled = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.f.lang for r in docs.select(language_column(unlabelled, F.col("text")).alias("f")).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "die Katze", None), (3, None, None), (4, "12", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_identified(docs).collect()} == {1, 2}
+    assert {r.doc_id for r in keep_identified(docs.drop("lang")).collect()} == {1, 2}
+
+
 def test_quality_on_held_out_documents(spark):
     folder = f"{data_root()}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
