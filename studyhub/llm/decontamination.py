@@ -233,9 +233,13 @@ def is_contaminated(passages):
 
 
 def drop_contaminated(docs, benchmark):
-    """Documents that are not contaminated, with all their columns."""
-    kept = with_benchmark_passages(docs, benchmark).where(~is_contaminated(F.col("passages")))
-    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Documents that are not contaminated, with all their columns.
+
+    Null texts hold no benchmark text, so they stay, and repeated rows stay or
+    go together.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return with_benchmark_passages(rows, benchmark).where(~is_contaminated(F.col("passages"))).select("row.*")
 
 
 def document_contamination(spark, tables_dir):

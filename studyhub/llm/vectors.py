@@ -57,11 +57,11 @@ def _unit(table):
 
 
 def _cells(vectors, splits, reach):
-    """Add each vector's home cell and the cells its window touches."""
+    """Add each vector's home cell, the cells its window touches, and the splits it lies near, as bits."""
 
-    @F.arrow_udf("struct<home:long,visits:array<long>>")
+    @F.arrow_udf("struct<home:long,near:long,visits:array<long>>")
     def place(column: pa.Array) -> pa.Array:
-        homes, visits = [], []
+        homes, near, visits = [], [], []
         for vector in column:
             v = np.array(vector.as_py(), np.float64)
             at = v @ _directions(len(v), splits, 1) / sqrt(v @ v) if splits else np.zeros(0)
@@ -70,8 +70,10 @@ def _cells(vectors, splits, reach):
                 sides = [value >= 0] if abs(value) > reach else [False, True]
                 reached = [cell | int(side) << bit for cell in reached for side in sides]
             homes.append(sum(int(value >= 0) << bit for bit, value in enumerate(at)))
+            near.append(sum(int(abs(value) <= reach) << bit for bit, value in enumerate(at)))
             visits.append(reached)
-        return pa.StructArray.from_arrays([pa.array(homes, pa.int64()), pa.array(visits, pa.list_(pa.int64()))], ["home", "visits"])
+        columns = [pa.array(homes, pa.int64()), pa.array(near, pa.int64()), pa.array(visits, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["home", "near", "visits"])
 
     return vectors.withColumn("cells", place("vector"))
 
@@ -82,7 +84,8 @@ def _compare(threshold, window, needed):
         asks = table["asks"].to_numpy(zero_copy_only=False).astype(bool)
         unit = _unit(table)
         ask, base = np.flatnonzero(asks), np.flatnonzero(~asks)
-        links, ends = np.zeros(len(ask), np.int64), []
+        own, near = table["own"].to_numpy(), table["near"].to_numpy()
+        links, ends = np.zeros(table.num_rows, np.int64), []
         if len(ask) and len(base):
             count = np.zeros((len(ask), len(base)), np.int8)
             spots = unit @ _directions(unit.shape[1], DIRECTIONS, 2)
@@ -96,18 +99,22 @@ def _compare(threshold, window, needed):
             for at in range(0, len(q), 50_000):
                 i, j = ask[q[at : at + 50_000]], base[b[at : at + 50_000]]
                 close = np.einsum("ij,ij->i", unit[i], unit[j]) >= threshold
-                close &= node[i] != node[j]
-                np.add.at(links, q[at : at + 50_000][close], copies[j[close]])
-                ends.append((i[close], j[close]))
+                # Where the other vector asks in this one's cell too, the pair counts there or here, not twice.
+                asked_back = (own[i] ^ own[j]) & ~near[j] == 0
+                close &= (node[i] < node[j]) | ((node[i] != node[j]) & ~asked_back)
+                i, j = i[close], j[close]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                ends.append((i, j))
         ids, place = np.unique(node, return_inverse=True)
         a, b = (np.concatenate([end[side] for end in ends] or [np.zeros(0, int)]) for side in (0, 1))
         root = local_roots(len(ids), place[a], place[b])
-        tied = root != np.arange(len(ids))
+        tied, linked = root != np.arange(len(ids)), np.flatnonzero(links)
         return pa.table(
             {
-                "node": np.concatenate((node[ask], ids[tied])),
-                "links": np.concatenate((links, np.zeros(tied.sum(), np.int64))),
-                "root": np.concatenate((node[ask], ids[root[tied]])),
+                "node": np.concatenate((node[linked], ids[tied])),
+                "links": np.concatenate((links[linked], np.zeros(tied.sum(), np.int64))),
+                "root": np.concatenate((node[linked], ids[root[tied]])),
             }
         )
 
@@ -147,10 +154,11 @@ def similar_vectors(vectors, id_col="vec_id", vector_col="embedding", label_col=
     sizes = sizes.select(*cell, F.ceil(F.col("count") / BLOCK_ROWS).cast("long").alias("blocks"))
     ask_part, base_part = (F.pmod(F.xxhash64("node", F.lit(seed)), F.col("blocks")) for seed in (1, 2))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    row = ["node", "copies", "vector", F.col("cells.home").alias("own"), F.col("cells.near").alias("near")]
     base = placed.withColumn("home", F.col("cells.home")).join(sizes, cell)
-    base = base.select(*cell, every.alias("ask_block"), base_part.alias("block"), F.lit(False).alias("asks"), "node", "copies", "vector")
+    base = base.select(*cell, every.alias("ask_block"), base_part.alias("block"), F.lit(False).alias("asks"), *row)
     asks = placed.withColumn("home", F.explode("cells.visits")).join(sizes, cell)
-    asks = asks.select(*cell, ask_part.alias("ask_block"), every.alias("block"), F.lit(True).alias("asks"), "node", "copies", "vector")
+    asks = asks.select(*cell, ask_part.alias("ask_block"), every.alias("block"), F.lit(True).alias("asks"), *row)
     compare = _compare(threshold, WINDOW_SIGMAS * sigma, collisions_needed(DIRECTIONS, WINDOW_SIGMAS, RECALL))
     met = base.unionByName(asks).groupBy(*cell, "ask_block", "block").applyInArrow(compare, "node long, links long, root long")
     met = stored(met, "vector-links")

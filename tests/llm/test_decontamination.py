@@ -72,3 +72,11 @@ def test_corpus_agrees_with_brute_force(spark, corpus_dir):
     ]
     assert sorted(tuple(r) for r in document_contamination(spark, corpus_dir).collect()) == want
     assert any(w[5] for w in want)
+
+
+def test_other_columns_keep_their_names_and_values(spark):
+    rows = [(1, "some clean text", 5), (2, "one two three", 6), (3, None, 7), (3, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, passages int").selectExpr("*", "1 row", "2 passages_found_0", "3 n_words")
+    kept = drop_contaminated(docs, spark.createDataFrame([("a", "one two three")], "item_id string, text string"))
+    assert kept.columns == docs.columns
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == [(1, "some clean text", 5, 1, 2, 3)] + [(3, None, 7, 1, 2, 3)] * 2

@@ -51,6 +51,22 @@ def test_groups_match_brute_force_in_one_cell_and_in_many(spark):
     assert similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_every_link_counts_at_both_ends(spark):
+    """Made-up pairs just above the threshold, cut into many cells."""
+    rng, rows = np.random.default_rng(6), []
+    for i in range(3_000):
+        one = rng.standard_normal(16)
+        other = rng.standard_normal(16)
+        other -= one * (one @ other) / (one @ one)
+        angle = np.arccos(0.9801)
+        near = np.cos(angle) * one / np.sqrt(one @ one) + np.sin(angle) * other / np.sqrt(other @ other)
+        rows += [(2 * i, one.tolist(), 1), (2 * i + 1, near.tolist(), 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    links = {r.vec_id: r.n_links for r in similar_vectors(frame, cell_rows=300).collect()}
+    assert sum(links[2 * i] != links[2 * i + 1] for i in range(3_000)) <= sum(n > 1 for n in links.values())
+    assert sum(n > 0 for n in links.values()) >= 0.998 * len(links)
+
+
 def test_needed_collisions_follow_the_recall():
     assert collisions_needed(24, 50, 0.999) == 24
     assert collisions_needed(24, 2.0, 0.999) < collisions_needed(24, 2.0, 0.9) <= 24
