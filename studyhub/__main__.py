@@ -16,14 +16,14 @@ rows are shown.
 import argparse
 import sys
 
-from studyhub.plans import gold, ingest, quality, refresh, staging, store
+from studyhub.plans import gold, ingest, insight, quality, refresh, staging, store, timeline
 from studyhub.session import build_session, fresh_dir
 from studyhub.sources.raw_store import open_store
 from studyhub.sources.tables import read_table
 from studyhub.streaming import jobs as streams
 
 STORE_JOBS = ("dedup_append", "scheduled_refresh", "daily_ingest")
-MODULES = (gold, ingest, quality, refresh, staging, store, streams)
+MODULES = (gold, ingest, quality, refresh, staging, store, timeline, insight, streams)
 
 
 def find_job(name):
