@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from studyhub.llm.common import stored
 
+BROADCAST_CLASSES = 100_000
+
 
 def in_split(id_col, parts, part):
     """True for ids whose CRC-32 (of the id written as text) leaves remainder `part`; null ids give false."""
@@ -30,6 +32,8 @@ def sampled_texts(docs, labels, total, characters, per_class=None, id_col="doc_i
     classes, ids = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     wanted = min(per_class, total / max(1, classes)) / F.col("n") if per_class else F.lit(total / max(1, ids))
     shares = sizes.select("class", F.least(F.lit(1.0), wanted).alias("share"))
+    if classes <= BROADCAST_CLASSES:
+        shares = F.broadcast(shares)
     # Few by the two limits, so they go to every task.
     chosen = known.join(shares, "class").where(place < F.col("share")).distinct()
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).dropna()
@@ -39,6 +43,7 @@ def sampled_texts(docs, labels, total, characters, per_class=None, id_col="doc_i
     group = ["class"] if per_class else []
     limit = characters / max(1, classes) if per_class else characters
     lengths = sample.groupBy(*group).agg(F.least(F.lit(1.0), limit / F.greatest(F.sum(F.length("text")), F.lit(1))).alias("fits"))
-    fitting = sample.join(lengths, group) if group else sample.withColumn("fits", F.lit(lengths.first()[0]))
+    # The sample is small, and so is the number of its classes.
+    fitting = sample.join(F.broadcast(lengths), group) if group else sample.withColumn("fits", F.lit(lengths.first()[0]))
     share = F.col("share") * F.coalesce("fits", F.lit(1.0))
     return fitting.where(place < share).select("class", "text", (1 / share).alias("weight"))
