@@ -1,7 +1,8 @@
 """Allow or block pages by url rules that are looked up by one literal token each.
 
 Every rule is a regular expression with the literal tokens that any matching
-url must hold whole. Rules are indexed by the token that the fewest urls have,
+url must hold: whole words, or runs of four characters of a host for words that
+hosts join to others. Rules are indexed by the token that the fewest urls have,
 urls fetch candidate rules with their own tokens, and only those expressions
 run. So the work follows the matches, not the number of rules times urls.
 
@@ -23,36 +24,47 @@ HOST_RULES = [
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 ]
-# Words that mark a page as unwanted wherever they stand alone in its host or path, in any case.
-BLOCKED_WORDS = sorted(
-    set(
-        # gambling
-        """casino casinos kasino gambling gambler gamblers betting poker roulette blackjack baccarat jackpot jackpots sportsbook sportsbooks
-        bookmaker bookmakers bookie bookies freebet freebets freespins sportwetten gluecksspiel apuestas bet365 1xbet onlinecasino onlinepoker
-        """
-        # pornography and paid sex
-        """porn porno pornos porns pornography pornographic pornstar pornstars xxx xxxx hentai escort escorts milf milfs camgirl camgirls sexcam sexcams
-        livesex sexchat sexshop nudes erotica erotik nsfw hardcoresex blowjob blowjobs hooker hookers callgirl callgirls onlyfans
-        """
-        # medicine without prescription
-        """pills viagra cialis levitra kamagra sildenafil tadalafil xanax valium tramadol oxycodone phentermine potenzmittel
-        """
-        # pirated software and media
-        """warez keygen keygens serialz nulled pirated piratebay appz
-        """
-        # spam and fraud
-        """spam spams spammer spammers spamming linkfarm linkfarms getrichquick
-        """.split()
-    )
-)
-# Words that are harmless in the title of an article but tell what a site is for, so they count in the host only.
-BLOCKED_HOST_WORDS = sorted(
-    set(
-        """bet bets wager wagers gamble wetten slot slots lotto lottery lotteries bingo sex sexy nude naked erotic xvideos hookup hookups
-        pill meds steroids crack cracks cracked torrent torrents payday backlinks
-        """.split()
-    )
-)
+# What a host is for shows even inside a compound such as `bestbetting365`; the expressions leave out longer, harmless words.
+HOST_PARTS = {
+    "betting": "(?<!a)betting", "blackjack": "blackjack", "bookmaker": "bookmaker", "casino": "casino", "freebet": "freebet", "gambling": "gambling",
+    "jackpot": "jackpot", "kasino": "kasino", "poker": "poker", "roulette": "roulette", "sportsbook": "sportsbook", "sportwetten": "sportwetten",
+    "bet365": "bet365", "1xbet": "1xbet", "camgirl": "camgirl", "escortgirl": "escortgirl", "escortservice": "escortservice", "hentai": "hentai",
+    "livesex": "livesex", "porn": "porn(?!ic)", "sexcam": "sexcam", "xvideos": "xvideos", "cialis": "(?<!spe)(?<!so|ra)cialis", "kamagra": "kamagra",
+    "levitra": "levitra", "viagra": "viagra", "piratebay": "piratebay", "warez": "warez", "linkfarm": "linkfarm",
+}
+# Words that tell what a site is for only where they stand alone in its host.
+HOST_WORDS = """
+    bet bets wager wagers gamble gambler gamblers wetten slot slots lotto lottery lotteries bingo baccarat bookie bookies apuestas freespins
+    sex sexy nude nudes naked erotic erotica erotik xxx xxxx milf milfs escort escorts hooker hookers callgirl callgirls hookup hookups nsfw
+    pill pills meds steroids xanax valium tramadol oxycodone potenzmittel
+    crack cracks cracked keygen keygens serialz nulled pirated torrent torrents appz
+    payday backlinks spam spams spammer spammers getrichquick
+""".split()
+# Two words of a host that are harmless one by one.
+HOST_PAIRS = [(a, b) for a in ("ad", "ads", "adserver") for b in ("track", "tracker", "click", "clicks", "banner", "banners", "serve", "server")]
+HOST_PAIRS += [("adult", b) for b in ("x", "chat", "cams", "dating", "tube", "video", "videos")]
+# Sites that help people to stop.
+HELP_PAIRS = [("gambling", b) for b in ("help", "helpline", "addiction", "anonymous", "recovery", "support")]
+# Sections that explain words instead of selling what they name.
+REFERENCE_SECTIONS = ["wiki", "dictionary", "encyclopedia", "glossary", "definition", "thesaurus"]
+# Unwanted wherever they stand alone in a path.
+PATH_WORDS = """
+    porn porno pornos porns pornstar pornstars xxx xxxx hentai milf milfs camgirl camgirls sexcam sexcams livesex sexchat nsfw hardcoresex
+    blowjob blowjobs callgirl callgirls escorts warez keygens serialz piratebay appz
+""".split()
+# Unwanted as the name of a whole folder or page.
+PATH_SECTIONS = """
+    casino casinos kasino gambling betting poker roulette blackjack baccarat jackpot jackpots sportsbook sportsbooks bookmakers freebets
+    freespins sportwetten apuestas keygen
+""".split()
+# Goods that a path may name, and the words that offer them.
+_MEDICINES = "pills viagra cialis levitra kamagra sildenafil tadalafil xanax valium tramadol oxycodone phentermine".split()
+_GAMES = "casino casinos gambling betting poker roulette blackjack jackpot".split()
+OFFERS = [(g, o) for g in _MEDICINES for o in ("buy", "cheap", "order", "online", "discount", "overnight")]
+OFFERS += [(g, o) for g in _GAMES for o in ("online", "free", "bonus", "bonuses", "best", "win", "deposit")]
+OFFERS += [("escort", o) for o in ("girl", "girls", "service", "services", "agency")]
+MAX_BROADCAST_RULES = 100_000
+_GRAM = 4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _RULES = "rule string, action string, specificity int, expression string, tokens array<string>"
 
@@ -66,10 +78,23 @@ def host_rule(action, rule):
     return rule, action, len(rule), rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", tokens
 
 
-def word_rule(action, word, host_only=False):
-    """Rule row for a lower-case word that stands alone, in any case; decides only where no host rule does."""
-    before = r"^(?:[^/]*[^A-Za-z0-9/])?" if host_only else r"(?:^|[^A-Za-z0-9])"
-    return None, action, 0, rf"(?i){before}{word}(?:[^A-Za-z0-9]|$)", [word]
+def part_rule(action, part, expression):
+    """Rule row for `part` anywhere in a host; it is looked up by one of its runs of four characters."""
+    return None, action, 0, rf"^[^/]*{expression}", [f"~{part[i : i + _GRAM]}" for i in range(len(part) - _GRAM + 1)]
+
+
+def word_rule(action, *words, within="host", specificity=0):
+    """Rule row for lower-case words that all stand alone in one part of the url, in any case.
+
+    `within` is `host`, `path`, or `section` for a whole folder or page name of
+    the path.
+    """
+    start, before, after = {
+        "host": ("^", r"(?:[^/]*[^A-Za-z0-9/])?", r"(?:[^A-Za-z0-9]|$)"),
+        "path": ("^[^/]*/", r"(?:.*[^A-Za-z0-9])?", r"(?:[^A-Za-z0-9]|$)"),
+        "section": ("^[^/]*/", r"(?:.*/)?", r"(?:[/.]|$)"),
+    }[within]
+    return None, action, specificity, f"(?i){start}" + "".join(f"(?={before}{w}{after})" for w in words), list(words)
 
 
 def url_parts(url):
@@ -83,11 +108,12 @@ def url_parts(url):
 def judge_urls(pages, rules, id_col="page_id", url_col="url"):
     """Verdict on every row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`.
 
-    `rules` are rows made by `host_rule` and `word_rule`. `rule` is the host
-    rule that decided, else null. Between rules of equal length the smaller
-    text decides, between words `allow`. Null urls have an empty host and path
-    and are allowed; repeated rows stay; other columns are ignored. Rules
-    without a whole token can't be looked up and are refused.
+    `rules` are rows made by `host_rule`, `part_rule` and `word_rule`. `rule` is
+    the host rule that decided, else null. The most specific rule decides;
+    between equal ones the smaller text of a host rule, then `allow`. Null urls
+    have an empty host and path and are allowed; repeated rows stay; other
+    columns are ignored. Rules without a token can't be looked up and are
+    refused.
     """
     if any(not tokens for *_, tokens in rules):
         raise ValueError("every rule needs a token that it names whole")
@@ -97,12 +123,16 @@ def judge_urls(pages, rules, id_col="page_id", url_col="url"):
     sites = stored(asked.select("host", "path").distinct(), "sites")
     # Host rules keep the case of the path, words don't.
     spellings = F.concat("host", "path", F.lit(" "), F.translate("path", _UPPER, _LOWER))
-    token = F.explode(F.array_distinct(F.split(spellings, "[^A-Za-z0-9]+")))
+    starts = F.when(F.length("host") >= _GRAM, F.sequence(F.lit(1), F.length("host") - (_GRAM - 1))).otherwise(F.array().cast("array<int>"))
+    parts = F.transform(starts, lambda at: F.concat(F.lit("~"), F.col("host").substr(at, F.lit(_GRAM))))
+    token = F.explode(F.array_distinct(F.concat(F.split(spellings, "[^A-Za-z0-9]+"), parts)))
     tokens = sites.select("host", "path", token.alias("token"))
+    # The rules are a list of known length; a short one goes to every task, so frequent tokens need no shuffle.
+    whole = F.broadcast if len(rules) <= MAX_BROADCAST_RULES else lambda df: df
 
     listed = spark.createDataFrame(rules, _RULES)
     words = listed.select("rule", "expression", F.explode("tokens").alias("token"))
-    uses = tokens.join(words.select("token").distinct(), "token").groupBy("token").count()
+    uses = tokens.join(whole(words.select("token").distinct()), "token").groupBy("token").count()
     rarest = (
         words.join(uses, "token", "left")
         .groupBy("expression")
@@ -110,7 +140,7 @@ def judge_urls(pages, rules, id_col="page_id", url_col="url"):
         .select("expression", F.col("best.token").alias("token"))
     )
     index = listed.drop("tokens").join(rarest, "expression")
-    fits = tokens.join(index, "token").where(F.expr("concat(host, path) rlike expression"))
+    fits = tokens.join(whole(index), "token").where(F.expr("concat(host, path) rlike expression"))
     order = F.struct((-F.col("specificity")).alias("place"), "rule", "action")
     decided = fits.groupBy("host", "path").agg(F.min(order).alias("best"))
     return asked.join(decided, ["host", "path"], "left").select(
@@ -119,9 +149,15 @@ def judge_urls(pages, rules, id_col="page_id", url_col="url"):
 
 
 def standing_rules():
-    """Rule rows of the host rules and of all blocked words."""
-    words = [word_rule("block", w) for w in BLOCKED_WORDS] + [word_rule("block", w, host_only=True) for w in BLOCKED_HOST_WORDS]
-    return [host_rule(*r) for r in HOST_RULES] + words
+    """All rule rows: host rules first, then what a host is for, offers in a path, reference sections, and single words of a path."""
+    rules = [host_rule(*r) for r in HOST_RULES]
+    rules += [part_rule("block", *part) for part in HOST_PARTS.items()]
+    rules += [word_rule("block", w) for w in HOST_WORDS] + [word_rule("block", *pair) for pair in HOST_PAIRS]
+    rules += [word_rule("allow", *pair) for pair in HELP_PAIRS]
+    rules += [word_rule("block", *pair, within="path", specificity=-1) for pair in OFFERS]
+    rules += [word_rule("allow", w, within="section", specificity=-2) for w in REFERENCE_SECTIONS]
+    rules += [word_rule("block", w, within="path", specificity=-3) for w in PATH_WORDS]
+    return rules + [word_rule("block", w, within="section", specificity=-3) for w in PATH_SECTIONS]
 
 
 def page_verdicts(spark, tables_dir):

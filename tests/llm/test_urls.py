@@ -2,7 +2,7 @@
 
 import re
 
-from studyhub.llm.urls import BLOCKED_HOST_WORDS, BLOCKED_WORDS, HOST_RULES, judge_urls, page_verdicts, standing_rules
+from studyhub.llm.urls import HOST_RULES, judge_urls, page_verdicts, standing_rules
 
 
 def plain_verdict(url):
@@ -19,8 +19,8 @@ def plain_verdict(url):
             best = max(best or (0, "", ""), (len(rule), rule, action))
     if best:
         return host, path, best[1], best[2]
-    named, spoken = (set(re.split("[^a-z0-9]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))) for t in (host, host + path))
-    return host, path, None, "block" if spoken & set(BLOCKED_WORDS) or named & set(BLOCKED_HOST_WORDS) else "allow"
+    fits = [(-place, action) for rule, action, place, expression, _ in standing_rules() if not rule and re.search(expression, host + path, re.ASCII)]
+    return host, path, None, min(fits, default=(0, "allow"))[1]
 
 
 URLS = [
@@ -44,10 +44,15 @@ def test_unwanted_sites_are_blocked_in_any_case_and_others_are_not(spark):
     block = [
         "http://free-bets.example.com/1", "http://example.com/Casino/", "http://example.com/a/PORN/x", "http://poker.example.com", "http://best-slots.example.com/",
         "http://example.com/online-gambling", "http://example.com/escorts", "http://example.com/Buy-Cialis", "http://example.com/keygen.html", "http://x.example.com/casinos?a",
+        "http://bestbetting365.com/", "http://onlinecasino24.com/a", "http://ads-track.example.com/1", "http://casino-win.example.com/wiki/Chess",
+        "http://example.com/wiki/buy-viagra-online", "http://example.com/casino-bonus/7", "http://adult-videos.example.org/",
     ]
     allow = [
         "http://example.com/a-safe-bet", "http://example.com/time-slots/bets", "http://essex.example.com/", "http://example.com/DE/1", "http://example.com/alphabet",
         "http://example.com/sex-education", "http://example.com/?q=casino", "http://example.com/spammy",
+        "http://example.com/wiki/Spam_(food)", "http://example.com/wiki/Tramadol", "http://example.com/ford/escort/1998", "http://example.com/drugs/valium",
+        "http://example.com/wiki/Casino", "http://example.com/news/fire-near-casino", "http://specialist.example.com/", "http://pornic.example.org/",
+        "http://example.com/docs/ssh-keygen", "http://gambling-help.example.org/", "http://adult-education.example.org/", "http://abc/", "http://x/",
     ]
     pages = spark.createDataFrame([(u, u) for u in block + allow], "page_id string, url string")
     got = {r.page_id: r.verdict for r in judge_urls(pages, standing_rules()).collect()}
