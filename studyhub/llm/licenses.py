@@ -36,6 +36,8 @@ _LEAD = (
     r"(?:licensed|released|distributed|published|available|provided|offered|shared|covered)(?: under| by| according to)(?: the)?(?: terms(?: and conditions)? of)?(?: an?)? "
     r"|^spdx license identifier |^license "
 )
+# Only lines that can be a notice are looked up.
+_NOTICE_LINE = r"(?i)licen[cs]e|(?:released|distributed|published|available|provided|offered|shared|covered)[^\p{L}\p{N}]+(?:under|according)[^\p{L}\p{N}]"
 _TAIL = r" (?:the license|(?:please )?see (?:the )?(?:license|copying)(?: file)?(?: txt| md)?(?: for (?:more )?(?:details|information))?)$"
 
 
@@ -86,7 +88,7 @@ def find_licenses(docs, licenses=None, notices=None, id_col="doc_id", text_col="
     known = stored(known.select(digest.alias("digest"), "name", "whole").distinct(), "known-licenses")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), text.alias("text"))
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: F.lower(line).rlike("licen[cs]e"))
+    lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(_NOTICE_LINE))
     digests = stored(
         texts.select("doc_id", _digest(F.col("text")).alias("digest"), F.array_distinct(F.transform(lines, _notice_digest)).alias("lines")),
         "license-digests",

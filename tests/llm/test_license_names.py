@@ -23,10 +23,14 @@ NOTICES = {
     "Licensed under the Eclipse Public License 2.0": "EPL-2.0",
     "This database is made available under the Open Database License.": "ODbL-1.0",
     "Published under CC0 1.0 Universal license": "CC0-1.0",
+    "Released under Apache-2.0.": "Apache-2.0",
+    "Distributed under GPLv3.": "GPL-3.0-only",
+    "This work is released under CC BY 4.0.": "CC-BY-4.0",
+    "Available under the MPL 2.0.": "MPL-2.0",
 }
 NO_NOTICES = [
     "The MIT License", "This is not licensed under the MIT License.", "Licensed under the terms of our shop", "License", "Licensed under the license",
-    "You need a driving licence.", "Licensed under the Apache License, Version 7.0.",
+    "You need a driving licence.", "The book was published under a false name.", "Released under MITRE", "Licensed under the Apache License, Version 7.0.",
 ]
 
 
