@@ -9,13 +9,16 @@ Where it occurs, the run's start and length must fit into the document, and
 then all words are compared.
 
 Benchmark items are taken in blocks of bounded size; each block goes to all
-tasks and is held against all documents.
+tasks and is held against all documents. Blocks after the first write only the
+places of their passages, never the texts again.
 """
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyhub.llm.common import read_corpus_table, stored
@@ -80,7 +83,7 @@ def window_index(items, window):
 
 def _shingle_frequencies(docs, text_col, index):
     """How many documents have each benchmark shingle: {(length, code): documents}."""
-    wanted = {}
+    wanted, reader = {}, WindowIndex(index.vocabulary)  # tasks need no windows for this
     for run in index.windows:
         size = min(SHINGLE, len(run))
         wanted.setdefault(size, set()).update(index.codes(np.array(run), size).tolist())
@@ -90,9 +93,9 @@ def _shingle_frequencies(docs, text_col, index):
         found = {size: np.zeros(len(codes), np.int64) for size, codes in wanted.items()}
         for batch in batches:
             for text in batch[0]:
-                numbers = index.numbers(text.as_py())
+                numbers = reader.numbers(text.as_py())
                 for size, codes in wanted.items():
-                    place = _positions(codes, np.unique(index.codes(numbers, size)))[1]
+                    place = _positions(codes, np.unique(reader.codes(numbers, size)))[1]
                     found[size][place] += 1
         for size, codes in wanted.items():
             used = np.flatnonzero(found[size])
@@ -200,21 +203,30 @@ def with_benchmark_passages(docs, benchmark, text_col="text", window=13, block_w
     items with a null id or text are ignored, rows stay as they are, repeats
     included.
     """
-    found = []
-    wide = docs
-    for block in _blocks(benchmark, "item_id", "text", block_words):
-        if found:  # one block's index in memory at a time
-            wide = stored(wide, "benchmark-block")
+    text = F.col(f"`{text_col}`")
+    key = F.sha2(text.cast("binary"), 256)
+    first, further = window_index([], window), []
+    for number, block in enumerate(_blocks(benchmark, "item_id", "text", block_words)):
         index = window_index(block, window)
         _add_lookups(index, _shingle_frequencies(docs, text_col, index))
-        found.append(f"passages_found_{len(found)}")
-        wide = wide.withColumn(found[-1], _scan(index, F.col(f"`{text_col}`")))
-    if not found:
-        found.append("passages_found_0")
-        wide = wide.withColumn(found[0], _scan(window_index([], window), F.col(f"`{text_col}`")))
-    ranges = F.array_sort(F.flatten(F.array(*(F.arrays_zip(f"{c}.starts", f"{c}.ends") for c in found))))
+        if number == 0:
+            first = index
+            continue
+        # One block's index in memory at a time; of the texts that hold its passages, only their digests and places are kept.
+        hits = docs.select(key.alias("text_key"), _scan(index, text).alias("found")).where(F.size("found.items") > 0)
+        further.append(stored(hits.dropDuplicates(["text_key"]).select("text_key", "found.starts", "found.ends", "found.items"), "benchmark-hits"))
+    places = ["starts", "ends", "items"]
+    wide = docs.withColumn("passages_found", _scan(first, text))
+    found = [F.col(f"passages_found.{place}") for place in places]
+    if further:
+        # At most one row of each block for a text.
+        more = reduce(DataFrame.unionByName, further).groupBy("text_key").agg(*(F.flatten(F.collect_list(F.struct(*places))[p]).alias(p) for p in places))
+        more = more.select(F.col("text_key").alias("passages_key"), F.struct(*places).alias("passages_more"))
+        wide = wide.join(more, key == F.col("passages_key"), "left")
+        found = [F.concat(f, F.coalesce(F.col(f"passages_more.{p}"), F.array())) for f, p in zip(found, places)]
+    starts, ends, items = found
     covered = F.aggregate(
-        ranges,
+        F.array_sort(F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("starts"), end.alias("ends")))),
         F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("upto")),
         lambda done, r: F.struct(
             (done["words"] + F.greatest(F.lit(0), r["ends"] - F.greatest(r["starts"], done["upto"]))).alias("words"),
@@ -222,8 +234,8 @@ def with_benchmark_passages(docs, benchmark, text_col="text", window=13, block_w
         ),
         lambda done: done["words"],
     )
-    items = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(f"{c}.items") for c in found)))))
-    passages = F.struct(F.col(f"{found[0]}.n_words").alias("n_words"), covered.alias("n_hit"), items.alias("items"))
+    items = F.array_sort(F.array_distinct(items))
+    passages = F.struct(F.col("passages_found.n_words").alias("n_words"), covered.alias("n_hit"), items.alias("items"))
     return wide.select(*(F.col(f"`{c}`") for c in docs.columns), passages.alias("passages"))
 
 

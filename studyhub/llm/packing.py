@@ -24,6 +24,7 @@ from studyhub.llm.common import read_corpus_table, stored
 SEQUENCE_TOKENS = 4096
 SEPARATOR = 2
 SHARD_TOKENS = 3_000_000
+SHARD_DOCS = 100_000
 PARTITION_TOKENS = 8_000_000
 K1, B = 1.2, 0.75
 QUERY_TERMS = 24
@@ -256,7 +257,7 @@ def _reading_order(docs, idf, mean_tokens, room, size):
             seed, waiting = chosen, iter(index.neighbours(chosen, unused, room).tolist())
 
 
-def _pack(idf, mean_tokens, size, shard_tokens):
+def _pack(idf, mean_tokens, size, shard_tokens, shard_docs):
     def pack(batches):
         task = TaskContext.get().partitionId() << 32
         sequence, filled = 0, 0
@@ -269,7 +270,7 @@ def _pack(idf, mean_tokens, size, shard_tokens):
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                     docs.append((doc_id, np.frombuffer(ids.as_py(), "<u4")))
                     tokens += len(docs[-1][1])
-                    if tokens >= shard_tokens:
+                    if tokens >= shard_tokens or len(docs) >= shard_docs:
                         yield docs
                         docs, tokens = [], 0
             if docs:
@@ -319,7 +320,7 @@ def _laid_out(pieces, sizes, sequence):
     return rows
 
 
-def pack_documents(docs, tokenizer_path, size=SEQUENCE_TOKENS, shard_tokens=SHARD_TOKENS):
+def pack_documents(docs, tokenizer_path, size=SEQUENCE_TOKENS, shard_tokens=SHARD_TOKENS, shard_docs=SHARD_DOCS):
     """Pack the texts of `docs` (`doc_id`, `text`) into sequences of at most `size` tokens.
 
     Returns one row per piece of a document: `doc_id`, `start` (tokens of the
@@ -328,6 +329,8 @@ def pack_documents(docs, tokenizer_path, size=SEQUENCE_TOKENS, shard_tokens=SHAR
     integers. Every document ends with a separator token, so null and empty
     texts are packed as that one; each token lies in exactly one piece. A
     repeated row is packed as often as it occurs, an empty table gives none.
+    Neighbours are sought in shards of about `shard_tokens` tokens and at most
+    `shard_docs` documents, so very many short texts don't swell an index.
     """
     from tokenizers import Tokenizer
 
@@ -339,7 +342,7 @@ def pack_documents(docs, tokenizer_path, size=SEQUENCE_TOKENS, shard_tokens=SHAR
     mean_tokens = (total.tokens or 1) / max(1, total.docs)
     partitions = max(1, -(-(total.tokens or 0) // PARTITION_TOKENS))
     near = texts.repartitionByRange(partitions, "sketch", "doc_id").sortWithinPartitions("sketch", "doc_id", "n_tokens", F.xxhash64("ids"))
-    return near.select("doc_id", "ids").mapInArrow(_pack(idf, mean_tokens, size, shard_tokens), _PIECES)
+    return near.select("doc_id", "ids").mapInArrow(_pack(idf, mean_tokens, size, shard_tokens, shard_docs), _PIECES)
 
 
 def default_tokenizer():

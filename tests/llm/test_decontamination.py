@@ -48,9 +48,10 @@ def small_case():
 
 def test_agrees_with_brute_force_in_one_block_and_in_several(spark):
     docs, items = small_case()
+    docs += [(100 + i, t) for i, t in docs[:30]]
     frame = spark.createDataFrame([(i, t, 5) for i, t in docs], "doc_id long, text string, n_words int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block_words in (10_000, 120):
+    for block_words in (10_000, 120, 40):
         found = with_benchmark_passages(frame, benchmark, block_words=block_words).collect()
         got = sorted((r.doc_id, r.passages.n_words, r.passages.n_hit, r.passages["items"]) for r in found)
         assert got == brute_force(docs, items)

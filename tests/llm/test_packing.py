@@ -50,8 +50,8 @@ def test_every_token_is_packed_once(spark):
     docs = spark.createDataFrame([(i, t, b"x") for i, t in enumerate(texts)], "doc_id long, text string, ids binary")
     plain = Tokenizer.from_file(default_tokenizer())
     expected = {i: [*plain.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
-    for size, shard in ((64, 500), (4096, 3_000_000)):
-        check_round_trip(pack_documents(docs, default_tokenizer(), size, shard).collect(), expected, size)
+    for size, shard, most in ((64, 500, 1000), (64, 5000, 7), (4096, 3_000_000, 1000)):
+        check_round_trip(pack_documents(docs, default_tokenizer(), size, shard, most).collect(), expected, size)
     assert pack_documents(docs.limit(0), default_tokenizer()).count() == 0
 
 
