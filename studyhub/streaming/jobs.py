@@ -48,7 +48,7 @@ def file_stream(spark, schema, path, name_glob=None, max_files=None, max_bytes=M
     return reader.parquet(path)
 
 
-def _run(writer, trigger):
+def run_stream(writer, trigger):
     """Start a stream; one with a timed trigger is returned running, others when they are through."""
     writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
     query = writer.start()
@@ -85,7 +85,7 @@ def start_ingest_stream(spark, landing_path, runs, store, work_dir, trigger=None
         last_id["value"] += new_rows.count()
 
     writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")
-    return _run(writer, trigger)
+    return run_stream(writer, trigger)
 
 
 def appended_by_stream(spark, work_dir, store):
@@ -132,7 +132,7 @@ def start_staging_stream(spark, store_path, sink_root, trigger=None, max_files=N
             parsed.unpersist()
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{sink_root}/_checkpoint")
-    return _run(writer, trigger)
+    return run_stream(writer, trigger)
 
 
 def staging_sinks(spark, sink_root):
@@ -160,7 +160,7 @@ def start_kpi_stream(spark, store_path, state_root, trigger=None, max_files=None
         .foreachBatch(lambda counts, batch_id: filesystem.publish(counts, f"{state_root}/counts") and None)
         .option("checkpointLocation", f"{state_root}/_checkpoint")
     )
-    return _run(writer, trigger)
+    return run_stream(writer, trigger)
 
 
 def kpis_from_state(spark, state_root):
