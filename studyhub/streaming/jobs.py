@@ -32,6 +32,14 @@ from studyhub.sources.tables import read_table, table_path
 MAX_BATCH_BYTES = 16 * 2**30
 
 
+def table_stream_path(spark, tables_dir, *names):
+    """Path under which a file stream reads the named tables, whether each is one file or a folder of files."""
+    if not any(filesystem.exists(spark, table_path(tables_dir, name)) for name in names):
+        raise FileNotFoundError(f"no table {' or '.join(names)} in {tables_dir}")
+    # A stream takes a single file only when a pattern finds it.
+    return table_path(tables_dir, f"{{{','.join(names)}}}")
+
+
 def file_stream(spark, schema, path, name_glob=None, max_files=None, max_bytes=MAX_BATCH_BYTES):
     """A Parquet file stream of `path` (a folder), optionally only files matching `name_glob`.
 
@@ -60,14 +68,14 @@ def run_stream(writer, trigger):
     return query
 
 
-def start_ingest_stream(spark, landing_path, runs, store, work_dir, trigger=None, max_files=None, name_glob=None):
+def start_ingest_stream(spark, landing_path, runs, store, work_dir, trigger=None, max_files=None):
     """Streams landed page files into `store`, appending unseen content per micro-batch.
 
     Within a micro-batch the first arrival is ordered by (landed_at, page_id,
     position); earlier micro-batches come first. Runs to completion for the
     default available-now trigger and returns the finished StreamingQuery.
     """
-    pages = file_stream(spark, schemas.LANDED_PAGES, landing_path, name_glob, max_files)
+    pages = file_stream(spark, schemas.LANDED_PAGES, landing_path, max_files=max_files)
     runs = runs.select("run_id", "source")
     # The largest stored id is read from the store once per run of the stream
     # and then carried forward, instead of scanning every id per micro-batch.
@@ -96,6 +104,8 @@ def appended_by_stream(spark, work_dir, store):
     stop behind the append leaves nothing out; a repeated attempt lists a
     content again, which is stored once.
     """
+    if not filesystem.exists(spark, f"{work_dir}/batches"):  # no page has landed yet
+        return spark.createDataFrame([], "content_hash string, nct_id string, source string, page_id long, position int")
     listed = spark.read.parquet(f"{work_dir}/batches/*/*/new_rows")
     listed = listed.select("content_hash", "nct_id", "source", "page_id", "position").dropDuplicates(["content_hash"])
     return listed.join(store.scan(spark).select("content_hash"), "content_hash", "left_semi")
@@ -107,13 +117,12 @@ def ingest_stream(spark, tables_dir, work_dir=None, trigger=None, max_files=None
     store = RawStore(f"{work}/store", [table_path(tables_dir, "raw_studies")]).create(spark)
     start_ingest_stream(
         spark,
-        tables_dir,
+        table_stream_path(spark, tables_dir, "landed_pages"),
         read_table(spark, tables_dir, "ingest_runs"),
         store,
         work,
         trigger=trigger,
         max_files=max_files,
-        name_glob="landed_pages.parquet",
     )
     return appended_by_stream(spark, work, store)
 

@@ -17,7 +17,7 @@ from studyhub.session import fresh_dir
 from studyhub.sources import filesystem
 from studyhub.sources.landing import parse_pages
 from studyhub.sources.tables import read_table
-from studyhub.streaming.jobs import file_stream, run_stream
+from studyhub.streaming.jobs import file_stream, run_stream, table_stream_path
 
 _STATE = "run_id long, last_at timestamp_ntz, last_page_no int, complete_at timestamp_ntz, clock timestamp_ntz"
 _WARNINGS = "run_id long, silent_since timestamp_ntz, last_page_no int"
@@ -69,12 +69,12 @@ def _next_state(runs, files, state, clock):
     return newest.withColumn("clock", clock)
 
 
-def start_stalled_runs_stream(spark, landing_path, runs, work_dir, patience="1 hour", trigger=None, max_files=None, name_glob=None):
+def start_stalled_runs_stream(spark, landing_path, runs, work_dir, patience="1 hour", trigger=None, max_files=None):
     """Watch the fetch `runs` while page files land in `landing_path`; micro-batches are taken in the order of landing.
 
     Without `max_files`, all files that wait are one micro-batch.
     """
-    pages = file_stream(spark, schemas.LANDED_PAGES, landing_path, name_glob, max_files, max_bytes=2**62)
+    pages = file_stream(spark, schemas.LANDED_PAGES, landing_path, max_files=max_files, max_bytes=2**62)
 
     def process(batch, batch_id):
         session = batch.sparkSession
@@ -102,5 +102,5 @@ def stalled_runs_stream(spark, tables_dir, work_dir=None, patience="1 hour"):
     """Every fetch run that got no further page for an hour, over first and repeated fetches read as one stream."""
     work = work_dir or fresh_dir(spark, "stalled-runs")
     runs = read_table(spark, tables_dir, "ingest_runs")
-    start_stalled_runs_stream(spark, tables_dir, runs, work, patience, name_glob="{landed_pages,page_retries}.parquet")
+    start_stalled_runs_stream(spark, table_stream_path(spark, tables_dir, "landed_pages", "page_retries"), runs, work, patience)
     return warnings_given(spark, work)

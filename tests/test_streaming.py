@@ -13,7 +13,7 @@ from studyhub.plans.common import raw
 from studyhub.session import fresh_dir
 from studyhub.sources.raw_store import RawStore
 from studyhub.sources.tables import read_table, table_path
-from studyhub.streaming import jobs
+from studyhub.streaming import jobs, stalled
 from tests import builders as B
 from tests.conftest import assert_same_rows, rows_of_spark
 
@@ -32,6 +32,28 @@ def _split(src, folder, parts, sort_key):
     return paths
 
 
+@pytest.fixture(params=[3, 0])
+def in_folders(request, sf001, tmp_path):
+    """The tables as folders of several files each; with 0, pages and stored rows are still to come."""
+    for name in ("raw_studies", "landed_pages", "page_retries", "ingest_runs"):
+        src, folder = table_path(sf001, name), table_path(tmp_path, name)
+        os.makedirs(folder)
+        if request.param or name == "ingest_runs":
+            _split(src, folder, 3, pq.read_schema(src).names[:1])
+    return str(tmp_path)
+
+
+def test_ingest_stream_reads_tables_kept_as_folders(spark, in_folders):
+    streamed = rows_of_spark(jobs.ingest_stream(spark, in_folders))
+    assert_same_rows(streamed, rows_of_spark(ingest.dedup_append(spark, in_folders)))
+
+
+def test_stalled_runs_are_found_in_tables_kept_as_folders(spark, sf001, in_folders):
+    landed = any(os.scandir(table_path(in_folders, "landed_pages")))
+    expected = rows_of_spark(stalled.stalled_runs_stream(spark, sf001)) if landed else []
+    assert_same_rows(rows_of_spark(stalled.stalled_runs_stream(spark, in_folders)), expected)
+
+
 def test_ingest_stream_equals_dedup_append(spark, sf001):
     streamed = rows_of_spark(jobs.ingest_stream(spark, sf001))
     batch = rows_of_spark(ingest.dedup_append(spark, sf001))
