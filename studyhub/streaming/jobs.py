@@ -161,9 +161,9 @@ def stream_staging(spark, tables_dir, sink_root=None, trigger=None, max_files=No
     return reports.row_counts(spark, staging_sinks(spark, root), name_col="view_name")
 
 
-def start_kpi_stream(spark, store_path, state_root, trigger=None, max_files=None, name_glob=None):
+def start_kpi_stream(spark, store_path, state_root, trigger=None, max_files=None):
     """Counts every status, condition and country of the store; each micro-batch publishes all counts."""
-    rows = file_stream(spark, schemas.RAW_STUDIES, store_path, name_glob, max_files).select(*schemas.RAW_COLUMNS)
+    rows = file_stream(spark, schemas.RAW_STUDIES, store_path, max_files=max_files).select(*schemas.RAW_COLUMNS)
     writer = (
         reports.kpi_values(rows).groupBy("kind", "value").count().writeStream.outputMode("complete")
         .foreachBatch(lambda counts, batch_id: filesystem.publish(counts, f"{state_root}/counts") and None)
@@ -174,11 +174,13 @@ def start_kpi_stream(spark, store_path, state_root, trigger=None, max_files=None
 
 def kpis_from_state(spark, state_root):
     """The headline row from the counts published last, all of them of one moment."""
+    if not filesystem.exists(spark, f"{state_root}/counts"):  # no row is stored yet
+        return reports.kpis_from_counts(spark.createDataFrame([], "kind string, value string, count long"))
     return reports.kpis_from_counts(filesystem.read_published(spark, f"{state_root}/counts"))
 
 
 def stream_overview_kpis(spark, tables_dir, state_root=None, trigger=None, max_files=None):
     """Headline numbers kept current by streaming the folder's store."""
     root = state_root or fresh_dir(spark, "kpi-stream")
-    start_kpi_stream(spark, tables_dir, root, trigger, max_files, name_glob="raw_studies.parquet")
+    start_kpi_stream(spark, table_stream_path(spark, tables_dir, "raw_studies"), root, trigger, max_files)
     return kpis_from_state(spark, root)

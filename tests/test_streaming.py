@@ -54,6 +54,10 @@ def test_stalled_runs_are_found_in_tables_kept_as_folders(spark, sf001, in_folde
     assert_same_rows(rows_of_spark(stalled.stalled_runs_stream(spark, in_folders)), expected)
 
 
+def test_kpi_stream_reads_a_store_kept_as_a_folder(spark, in_folders):
+    assert_same_rows(rows_of_spark(jobs.stream_overview_kpis(spark, in_folders)), rows_of_spark(gold.overview_kpis(spark, in_folders)))
+
+
 def test_ingest_stream_equals_dedup_append(spark, sf001):
     streamed = rows_of_spark(jobs.ingest_stream(spark, sf001))
     batch = rows_of_spark(ingest.dedup_append(spark, sf001))
