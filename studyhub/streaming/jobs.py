@@ -40,15 +40,13 @@ def table_stream_path(spark, tables_dir, *names):
     return table_path(tables_dir, f"{{{','.join(names)}}}")
 
 
-def file_stream(spark, schema, path, name_glob=None, max_files=None, max_bytes=MAX_BATCH_BYTES):
-    """A Parquet file stream of `path` (a folder), optionally only files matching `name_glob`.
+def file_stream(spark, schema, path, max_files=None, max_bytes=MAX_BATCH_BYTES):
+    """A Parquet file stream of `path`: a folder, or a pattern for files and folders.
 
     A micro-batch takes up to `max_files` files if given, else about
     `max_bytes` of them, and one file at least.
     """
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     else:
@@ -127,9 +125,9 @@ def ingest_stream(spark, tables_dir, work_dir=None, trigger=None, max_files=None
     return appended_by_stream(spark, work, store)
 
 
-def start_staging_stream(spark, store_path, sink_root, trigger=None, max_files=None, name_glob=None):
+def start_staging_stream(spark, store_path, sink_root, trigger=None, max_files=None):
     """Flattens every store row appended to `store_path` into four staging sink folders."""
-    rows = file_stream(spark, schemas.RAW_STUDIES, store_path, name_glob, max_files).select(*schemas.RAW_COLUMNS)
+    rows = file_stream(spark, schemas.RAW_STUDIES, store_path, max_files=max_files).select(*schemas.RAW_COLUMNS)
 
     def process(batch, batch_id):
         # Parse the micro-batch once; the four sets are projections and explodes of it.
@@ -145,9 +143,9 @@ def start_staging_stream(spark, store_path, sink_root, trigger=None, max_files=N
 
 
 def staging_sinks(spark, sink_root):
-    """The four staging sink tables written by the staging stream."""
-    out = {}
-    for name in staging.STAGING_BUILDERS:
+    """The four staging sink tables written by the staging stream; empty ones while no row is stored."""
+    out = staging.staging_sets(spark.createDataFrame([], schemas.RAW_STUDIES))
+    for name in out:
         path = f"{sink_root}/{name}"
         if filesystem.exists(spark, path):
             out[name] = spark.read.parquet(path).drop("batch")
@@ -157,7 +155,7 @@ def staging_sinks(spark, sink_root):
 def stream_staging(spark, tables_dir, sink_root=None, trigger=None, max_files=None):
     """Streams the folder's store into four staging sinks; returns each sink's size."""
     root = sink_root or fresh_dir(spark, "staging-stream")
-    start_staging_stream(spark, tables_dir, root, trigger, max_files, name_glob="raw_studies.parquet")
+    start_staging_stream(spark, table_stream_path(spark, tables_dir, "raw_studies"), root, trigger, max_files)
     return reports.row_counts(spark, staging_sinks(spark, root), name_col="view_name")
 
 

@@ -58,6 +58,11 @@ def test_kpi_stream_reads_a_store_kept_as_a_folder(spark, in_folders):
     assert_same_rows(rows_of_spark(jobs.stream_overview_kpis(spark, in_folders)), rows_of_spark(gold.overview_kpis(spark, in_folders)))
 
 
+def test_staging_stream_reads_a_store_kept_as_a_folder(spark, in_folders):
+    sizes = reports.row_counts(spark, staging.staging_sets(raw(spark, in_folders)), "view_name")
+    assert_same_rows(rows_of_spark(jobs.stream_staging(spark, in_folders)), rows_of_spark(sizes))
+
+
 def test_ingest_stream_equals_dedup_append(spark, sf001):
     streamed = rows_of_spark(jobs.ingest_stream(spark, sf001))
     batch = rows_of_spark(ingest.dedup_append(spark, sf001))
