@@ -32,6 +32,54 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 # How the tokeniser cuts lower-case text of the Latin-1 range into words, digits and runs of other signs.
 _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9¹²³¼½¾]|[^\sa-zªµºß-öø-ÿ0-9¹²³¼½¾]+")
 _OTHER = re.compile(r"[^\x00-\xff]|<\|")
+_LATIN = [chr(code) for code in range(256)]
+_LOWER = "".join(_LATIN).lower().encode("latin-1")
+_SPACES = "".join(c for c in _LATIN if c.isspace()).encode("latin-1")
+# Kind of each lower-case Latin-1 character: white space, letter, digit or other sign.
+_SPACE, _LETTER, _DIGIT, _SIGN = range(4)
+_KINDS = bytes(
+    _SPACE if c.isspace() else _LETTER if re.match("[a-zªµºß-öø-ÿ]", c) else _DIGIT if re.match("[0-9¹²³¼½¾]", c) else _SIGN
+    for c in _LATIN
+)
+
+
+def _latin(text):
+    """The text in Latin-1, or None if it has another character or the start of a special token."""
+    try:
+        return None if "<|" in text else text.encode("latin-1")
+    except UnicodeEncodeError:
+        return None
+
+
+def _cut(texts):
+    """Cut Latin-1 encoded texts into words as `_WORD` does, but all at once.
+
+    Returns the different words, each word's place among them, and the number
+    of words of each text.
+    """
+    joined = b"\n".join([*texts, b"", b""]).translate(_LOWER)
+    signs, kinds = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_KINDS), np.uint8)
+    starts = kinds == _DIGIT
+    starts[0] = True
+    starts[1:] |= kinds[1:] != kinds[:-1]
+    quotes = np.flatnonzero((signs == ord("'")) & starts)
+    after, second = signs[quotes + 1], signs[quotes + 2]
+    short = np.isin(after, list(b"stmd"))
+    long = ((second == ord("e")) & np.isin(after, list(b"rv"))) | ((second == ord("l")) & (after == ord("l")))
+    starts[quotes[short | long] + 1] = False
+    starts[quotes[short] + 2] = True
+    starts[quotes[long] + 3] = True
+    first = np.flatnonzero(starts)
+    size = np.diff(first, append=len(joined))
+    is_word = kinds[first] != _SPACE
+    first, size = first[is_word], size[is_word]
+    ends = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(joined.translate(None, _SPACES))])
+    words = words.dictionary_encode()
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    counts = np.diff(np.searchsorted(first, text_ends), prepend=0)
+    different = b" ".join(words.dictionary.to_numpy(zero_copy_only=False)).decode("latin-1").split()
+    return different, words.indices.to_numpy(), counts
 
 
 class _WordNumbers(dict):
@@ -76,18 +124,8 @@ class TokenCache:
     def _encode(self, text):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _words(self, text):
-        try:
-            text.encode("latin-1")
-            plain = "<|" not in text
-        except UnicodeEncodeError:
-            plain = False
-        if plain:
-            return _WORD.findall(text.lower())
-        words = []
-        for piece in text.split():
-            words += [piece] if _OTHER.search(piece) else _WORD.findall(piece.lower())
-        return words
+    def _numbers(self, words):
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _learn(self):
         """Encode the new words, all plain ones in one call."""
@@ -110,23 +148,37 @@ class TokenCache:
         """Token ids of each text as unsigned 32-bit integers; null and empty texts have none."""
         if len(self.known) > self.most:
             self.forget()
-        number = self.known.__getitem__
-        found = []
-        for text in texts:
+        found, plain, mixed = [None] * len(texts), {}, {}
+        for i, text in enumerate(texts):
             text = text or ""
             if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for Python only
-                found.append((None, self._encode(text)))
+                found[i] = self._encode(text)
+            elif (latin := _latin(text)) is not None:
+                plain[i] = latin
             else:
-                words = self._words(text)
-                found.append((np.fromiter(map(number, words), np.int64, len(words)), None))
+                words = []
+                for piece in text.split():
+                    words += [piece] if _OTHER.search(piece) else _WORD.findall(piece.lower())
+                mixed[i] = self._numbers(words)
+        if plain:
+            words, places, counts = _cut(plain.values())
+            numbers = self._numbers(words)[places]
         if self.known.new:
             self._learn()
-        return [self._joined(at) if ids is None else ids for at, ids in found]
-
-    def _joined(self, at):
+        if plain:
+            for i, ids in zip(plain, self._joined(numbers, counts)):
+                found[i] = ids
+        for i, at in mixed.items():
+            found[i] = self._joined(at, [len(at)])[0]
+        return found
+
+    def _joined(self, at, counts):
+        """Ids of the words numbered `at`, an array for each text; `counts` are the texts' numbers of words."""
         size = self.size[at]
-        ends = np.cumsum(size)
-        return self.flat[np.repeat(self.first[at] - ends + size, size) + np.arange(ends[-1] if len(at) else 0)]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        ids = self.flat[np.repeat(self.first[at] - ends[:-1], size) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate(([0], np.cumsum(counts)))].tolist()
+        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
 def _portions(texts, characters=2_000_000):
@@ -184,10 +236,13 @@ def _document_frequencies(texts, vocabulary):
     def count(batches):
         found = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                seen = np.zeros(vocabulary, bool)
-                seen[np.frombuffer(ids.as_buffer(), "<u4")] = True
-                found += seen
+            for start in range(0, len(batch), 255):  # as many documents as a byte can count
+                few = np.zeros(vocabulary, np.uint8)
+                for ids in batch["ids"].slice(start, 255):
+                    seen = np.zeros(vocabulary, np.uint8)
+                    seen[np.frombuffer(ids.as_buffer(), "<u4")] = 1
+                    few += seen
+                found += few
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"token": used, "docs": found[used]})
 

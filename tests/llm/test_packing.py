@@ -44,6 +44,17 @@ def test_cached_tokens_equal_the_tokenizers():
         assert [i.tolist() for i in cache.ids(some)] == [plain.encode(t or "", add_special_tokens=False).ids for t in some]
 
 
+def test_words_are_looked_up_once_for_many_texts(monkeypatch):
+    plain, cache = Tokenizer.from_file(default_tokenizer()), TokenCache(default_tokenizer())
+    looked_up, numbers = [], cache._numbers
+    monkeypatch.setattr(cache, "_numbers", lambda words: looked_up.extend(words) or numbers(words))
+    cache.ids(["Red stone, red river. " * 50] * 20)
+    assert sorted(looked_up) == [",", ".", "red", "river", "stone"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("''stmdrevlLE x.5é\xa0") for _ in range(40)) for _ in range(3000)]
+    assert [i.tolist() for i in cache.ids(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_every_token_is_packed_once(spark):
     rng = random.Random(6)
     texts = ODD_TEXTS + [" ".join(rng.choice(["red", "blue", "stone", "river"]) for _ in range(rng.choice([1, 9, 70, 900]))) for _ in range(90)]
