@@ -33,25 +33,31 @@ def _split(src, folder, parts, sort_key):
 
 
 @pytest.fixture(params=[3, 0])
-def in_folders(request, sf001, tmp_path):
-    """The tables as folders of several files each; with 0, pages and stored rows are still to come."""
-    for name in ("raw_studies", "landed_pages", "page_retries", "ingest_runs"):
-        src, folder = table_path(sf001, name), table_path(tmp_path, name)
+def in_folders(request, tmp_path):
+    """Tables as folders of several files each; with 0, pages and stored rows are still to come."""
+    status = {"statusModule": {"overallStatus": "COMPLETED"}}
+    stored = [B.raw_row(i, B.study(f"NCT{i}", conditionsModule={"conditions": ["a", f"c{i}"]}, **status)) for i in range(1, 6)]
+    pages = [B.page_row(at, run, 1 + at % 2, [B.study(f"NCT{at}", **status), B.study("NCT9")]) for at, run in ((2, 1), (3, 1), (300, 2))]
+    tables = {"raw_studies": stored, "landed_pages": pages, "page_retries": pages[:1], "ingest_runs": [B.run_row(1), B.run_row(2)]}
+    (tmp_path / "files").mkdir()
+    src = B.write_tables(tables, str(tmp_path / "files"))
+    for name in tables:
+        folder = table_path(tmp_path / "folders", name)
         os.makedirs(folder)
         if request.param or name == "ingest_runs":
-            _split(src, folder, 3, pq.read_schema(src).names[:1])
-    return str(tmp_path)
+            _split(table_path(src, name), folder, 3, pq.read_schema(table_path(src, name)).names[:1])
+    return str(tmp_path / "folders")
 
 
 def test_ingest_stream_reads_tables_kept_as_folders(spark, in_folders):
     streamed = rows_of_spark(jobs.ingest_stream(spark, in_folders))
     assert_same_rows(streamed, rows_of_spark(ingest.dedup_append(spark, in_folders)))
+    assert bool(streamed) == any(os.scandir(table_path(in_folders, "landed_pages")))
 
 
-def test_stalled_runs_are_found_in_tables_kept_as_folders(spark, sf001, in_folders):
-    landed = any(os.scandir(table_path(in_folders, "landed_pages")))
-    expected = rows_of_spark(stalled.stalled_runs_stream(spark, sf001)) if landed else []
-    assert_same_rows(rows_of_spark(stalled.stalled_runs_stream(spark, in_folders)), expected)
+def test_stalled_runs_are_found_in_tables_kept_as_folders(spark, in_folders):
+    warned = {r.run_id for r in stalled.stalled_runs_stream(spark, in_folders).collect()}
+    assert warned == ({1, 2} if any(os.scandir(table_path(in_folders, "landed_pages"))) else set())
 
 
 def test_kpi_stream_reads_a_store_kept_as_a_folder(spark, in_folders):
